@@ -17,6 +17,15 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def single_file_glob(path: str) -> str:
+    """A glob matching exactly one file, so a file stream source can watch a single file.
+
+    Landing folders are normally watched as directories; a table stored as one file is
+    watched through a one-character class on its last character.
+    """
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
