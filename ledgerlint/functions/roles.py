@@ -46,11 +46,16 @@ def _error_if(cond: Column, code: str) -> Column:
     return F.when(cond, F.lit(code))
 
 
+# A token that the plain capitalisation rule would get wrong: digit-led or a legal suffix.
+SPECIAL_TOKEN = "(?i)(^| )([0-9]|(" + "|".join(LEGAL_SUFFIXES) + ")( |$))"
+
+
 def name_case(ws: Column) -> RoleResult:
     """Business-name casing per space-separated token.
 
     Digit-led tokens are kept, legal suffixes go upper case, and other tokens get an upper
-    first character and lower rest.
+    first character and lower rest. Names without a digit-led or suffix token take the
+    native ``initcap`` path; only the others are cased token by token.
     """
 
     def token(t: Column) -> Column:
@@ -60,7 +65,8 @@ def name_case(ws: Column) -> RoleResult:
             .otherwise(F.concat(F.upper(t.substr(F.lit(1), F.lit(1))), F.lower(t.substr(F.lit(2), F.length(t)))))
         )
 
-    return RoleResult(F.array_join(F.transform(F.split(ws, " ", -1), token), " "), _no_error())
+    per_token = F.array_join(F.transform(F.split(ws, " ", -1), token), " ")
+    return RoleResult(F.when(ws.rlike(SPECIAL_TOKEN), per_token).otherwise(F.initcap(ws)), _no_error())
 
 
 def email(ws: Column) -> RoleResult:
@@ -82,9 +88,10 @@ DATE_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
 def is_real_date(ws: Column) -> Column:
     """True when the text is M/D/YYYY naming a real Gregorian date with a year after 0000."""
-    m = F.regexp_extract(ws, DATE_SHAPE, 1).try_cast("int")
-    d = F.regexp_extract(ws, DATE_SHAPE, 2).try_cast("int")
-    y = F.regexp_extract(ws, DATE_SHAPE, 3).try_cast("int")
+    parts = F.split(ws, "/", 3)
+    m = F.get(parts, 0).try_cast("int")
+    d = F.get(parts, 1).try_cast("int")
+    y = F.get(parts, 2).try_cast("int")
     leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
     month_days = (
         F.when(m == 2, F.when(leap, 29).otherwise(28)).when(m.isin(4, 6, 9, 11), 30).otherwise(31)

@@ -19,6 +19,8 @@ from ledgerlint.functions.text import clean_whitespace
 
 CORRECTIONS = "_corrections"
 VIOLATIONS = "_violations"
+N_CORRECTIONS = "_n_corrections"
+N_VIOLATIONS = "_n_violations"
 FILL = "_fill"
 
 CORRECTION_TYPE = "array<struct<column:string,before:string,after:string,rule:string>>"
@@ -61,26 +63,38 @@ def annotate(df: DataFrame, contract: TableContract, keep: list[str] | None = No
 
     corrections: list[Column] = []
     violations: list[Column] = []
+    n_corrections: list[Column] = []
+    n_violations: list[Column] = []
     finals: list[Column] = []
     for i, r in enumerate(rules):
         before, ws, val, err = F.col(r.source_name), F.col(_ws_name(i)), F.col(_val_name(i)), F.col(_err_name(i))
+        changed = before != ws
         corrections.append(
-            F.when(before != ws, F.struct(F.lit(r.source_name).alias("column"), before.alias("before"), ws.alias("after"), F.lit("whitespace").alias("rule")))
+            F.when(changed, F.struct(F.lit(r.source_name).alias("column"), before.alias("before"), ws.alias("after"), F.lit("whitespace").alias("rule")))
         )
+        n_corrections.append(F.when(changed, 1).otherwise(0))
         if r.role != "whitespace":
+            role_changed = err.isNull() & (val != ws)
             corrections.append(
-                F.when(err.isNull() & (val != ws), F.struct(F.lit(r.source_name).alias("column"), ws.alias("before"), val.alias("after"), F.lit(r.role).alias("rule")))
+                F.when(role_changed, F.struct(F.lit(r.source_name).alias("column"), ws.alias("before"), val.alias("after"), F.lit(r.role).alias("rule")))
             )
+            n_corrections.append(F.when(role_changed, 1).otherwise(0))
             violations.append(
                 F.when(err.isNotNull(), F.struct(F.lit(r.source_name).alias("column"), ws.alias("value"), err.alias("rule")))
             )
+            n_violations.append(F.when(err.isNotNull(), 1).otherwise(0))
         finals.append(F.when(err.isNull(), val).otherwise(ws).alias(r.source_name))
 
+    # Event arrays hold only the steps that fired; the counts are plain integer sums, so the
+    # run report never has to open the arrays.
+    empty_violations = F.array().cast("array<struct<column:string,value:string,rule:string>>")
     stage3 = stage2.select(
         *keep,
         *finals,
         F.filter(F.array(*corrections), lambda x: x.isNotNull()).alias(CORRECTIONS),
-        (F.filter(F.array(*violations), lambda x: x.isNotNull()) if violations else F.array().cast("array<struct<column:string,value:string,rule:string>>")).alias(VIOLATIONS),
+        (F.filter(F.array(*violations), lambda x: x.isNotNull()) if violations else empty_violations).alias(VIOLATIONS),
+        sum(n_corrections, F.lit(0)).cast("int").alias(N_CORRECTIONS),
+        sum(n_violations, F.lit(0)).cast("int").alias(N_VIOLATIONS),
     )
     return stage3.withColumn(FILL, fill_count(contract.source_names))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_WIDTH = 1 << 16
+BUCKET_WIDTH = 1 << 12
 
 
 def keyed(df: DataFrame, run_col: str = "run_id", pos_col: str = "record_pos", bucket_width: int = BUCKET_WIDTH) -> DataFrame:

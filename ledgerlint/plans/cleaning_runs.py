@@ -33,22 +33,22 @@ def keyed_records(spark: SparkSession, base: str, table: str) -> DataFrame:
     return keyed(read_table(spark, base, table))
 
 
-def annotated_run(records: DataFrame, contract: TableContract) -> DataFrame:
-    """Check the shape, key, clean and mark survivors of every run of a record table."""
+def annotated_run(records: DataFrame, contract: TableContract, with_dedup: bool = True) -> DataFrame:
+    """Check the shape, key and clean every run of a record table, marking dedup survivors."""
     contract.check_columns(records.columns, allowed_extra=RECORD_META)
     rows = keyed(records)
     meta = ["run_id", "record_pos", "ordinal", "row_key", "run_rows"]
     annotated = cleaning.annotate(rows, contract, keep=meta)
-    return dedup.mark_survivors(annotated, contract.dedup_key)
+    return dedup.mark_survivors(annotated, contract.dedup_key) if with_dedup else annotated
 
 
-def annotated_table(spark: SparkSession, base: str, table: str, contract_name: str) -> tuple[DataFrame, TableContract]:
+def annotated_table(spark: SparkSession, base: str, table: str, contract_name: str, with_dedup: bool = True) -> tuple[DataFrame, TableContract]:
     contract = contract_for(spark, base, contract_name)
-    return annotated_run(read_table(spark, base, table), contract), contract
+    return annotated_run(read_table(spark, base, table), contract, with_dedup), contract
 
 
-def annotated_vendors(spark: SparkSession, base: str) -> tuple[DataFrame, TableContract]:
-    return annotated_table(spark, base, "vendor_records", "vendor")
+def annotated_vendors(spark: SparkSession, base: str, with_dedup: bool = True) -> tuple[DataFrame, TableContract]:
+    return annotated_table(spark, base, "vendor_records", "vendor", with_dedup)
 
 
 def annotated_licenses(spark: SparkSession, base: str) -> tuple[DataFrame, TableContract]:
@@ -70,8 +70,8 @@ def run_report(annotated: DataFrame) -> DataFrame:
             F.max("run_rows").alias("rows_in"),
             F.count_if(F.col(dedup.SURVIVOR)).alias("rows_out"),
             F.count_if(~F.col(dedup.SURVIVOR)).alias("dedup_drops"),
-            F.sum(F.size(cleaning.CORRECTIONS)).cast("long").alias("corrections"),
-            F.sum(F.size(cleaning.VIOLATIONS)).cast("long").alias("violations"),
+            F.sum(cleaning.N_CORRECTIONS).cast("long").alias("corrections"),
+            F.sum(cleaning.N_VIOLATIONS).cast("long").alias("violations"),
         )
         .withColumn("conserved", F.col("rows_in") == F.col("rows_out") + F.col("dedup_drops"))
         .select("run_id", F.col("rows_in").cast("long"), F.col("rows_out").cast("long"), F.col("dedup_drops").cast("long"), "corrections", "violations", "conserved")
@@ -80,15 +80,9 @@ def run_report(annotated: DataFrame) -> DataFrame:
 
 def count_rules(annotated: DataFrame) -> DataFrame:
     """Corrections and violations per (run, kind, column, rule), ranked within (run, kind)."""
-    events = annotated.select(
-        "run_id",
-        F.explode(
-            F.concat(
-                F.transform(cleaning.CORRECTIONS, lambda e: F.struct(F.lit("correction").alias("kind"), e["column"].alias("column"), e["rule"].alias("rule"))),
-                F.transform(cleaning.VIOLATIONS, lambda e: F.struct(F.lit("violation").alias("kind"), e["column"].alias("column"), e["rule"].alias("rule"))),
-            )
-        ).alias("e"),
-    ).select("run_id", "e.kind", "e.column", "e.rule")
+    corrections = cleaning.correction_rows(annotated, ["run_id"]).select("run_id", F.lit("correction").alias("kind"), "column", "rule")
+    violations = cleaning.violation_rows(annotated, ["run_id"]).select("run_id", F.lit("violation").alias("kind"), "column", "rule")
+    events = corrections.unionByName(violations)
     counts = events.groupBy("run_id", "kind", "column", "rule").agg(F.count("*").alias("count"))
     w = Window.partitionBy("run_id", "kind").orderBy(F.desc("count"))
     return counts.withColumn("rank", F.rank().over(w).cast("int"))
@@ -152,13 +146,13 @@ def row_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def correction_log(spark: SparkSession, base: str) -> DataFrame:
     """Every changed cleaning step of every vendor cell (dropped duplicates included)."""
-    annotated, _ = annotated_vendors(spark, base)
+    annotated, _ = annotated_vendors(spark, base, with_dedup=False)
     return cleaning.correction_rows(annotated, RUN_IDS)
 
 
 def violation_log(spark: SparkSession, base: str) -> DataFrame:
     """Every vendor cell that breaks its column contract, with the value the table keeps."""
-    annotated, _ = annotated_vendors(spark, base)
+    annotated, _ = annotated_vendors(spark, base, with_dedup=False)
     return cleaning.violation_rows(annotated, RUN_IDS)
 
 
@@ -178,7 +172,7 @@ def dedup_log(spark: SparkSession, base: str) -> DataFrame:
 
 def rule_counts(spark: SparkSession, base: str) -> DataFrame:
     """Corrections and violations per vendor run, column and rule, most frequent first."""
-    annotated, _ = annotated_vendors(spark, base)
+    annotated, _ = annotated_vendors(spark, base, with_dedup=False)
     return count_rules(annotated)
 
 

@@ -200,7 +200,7 @@ def limits_of(counts: DataFrame, baselines: list[tuple[str, str, int]]) -> DataF
 
 def violation_limits(spark: SparkSession, base: str) -> DataFrame:
     """Each rule's count in a vendor run against its baseline limit, plus a total backstop."""
-    annotated, _ = cleaning_runs.annotated_vendors(spark, base)
+    annotated, _ = cleaning_runs.annotated_vendors(spark, base, with_dedup=False)
     return limits_of(cleaning_runs.count_rules(annotated), _baselines(spark, base, "vendor"))
 
 
