@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ledgerlint") -> SparkSession:
@@ -34,21 +34,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether driver and tasks share one machine's disk, as with ``local[8]``."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder, setting a scratch one only when unset.
+    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is; a fresh
-    local folder is only made for single-machine sessions such as tests.
+    Only a single-machine session may go without the setting; it then gets a fresh local
+    folder. On a cluster every executor would write to its own disk, so that raises.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    folder = tempfile.mkdtemp(prefix="ledgerlint-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not is_single_machine(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="ledgerlint-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
@@ -57,3 +63,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A per-call folder under the checkpoint root for job outputs that need a path."""
     root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """Compute a frame once, as Parquet in the shared folder, and read it back.
+
+    Cuts lineage like ``checkpoint()`` but computes the frame a single time, keeps it
+    compressed, and gives later joins its real size.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
