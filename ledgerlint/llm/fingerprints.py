@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerlint.llm.shingles import mix
 
-#: The chunk size is the smallest power of two that gives no more chunks than this.
-MAX_CHUNKS = 64
+#: The chunk size is the power of two that gives about so many chunks. It depends on the length
+#: alone, unless a repetitive text would have very few or more than ``MAX_CHUNKS``.
+USUAL_CHUNKS = 48
+MAX_CHUNKS = 256
 _WINDOW = 7
 _ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -35,6 +37,11 @@ def _rolling(data: np.ndarray) -> np.ndarray:
     return rolled ^ (rolled >> np.uint32(13))
 
 
+def _ends(rolled: np.ndarray, size: int) -> np.ndarray:
+    """Where chunks end that are 2 to the ``size`` bytes long on average."""
+    return np.flatnonzero((rolled & np.uint32((1 << size) - 1)) == 0)
+
+
 def _signature(totals: np.ndarray, weighted: np.ndarray, starts: np.ndarray) -> str:
     """One character for each chunk, from its bytes and their places in the chunk."""
     digest = mix(weighted - starts.astype(np.uint64) * totals)
@@ -47,14 +54,14 @@ def fingerprint(text: str | None) -> str:
     if not len(data):
         return "0::"
     rolled = _rolling(data)
-    size = max(0, int(np.log2(len(data) / MAX_CHUNKS + 1)) - 1)
-    ends = np.flatnonzero((rolled & np.uint32((1 << size) - 1)) == 0)
-    while size and len(ends) < MAX_CHUNKS:
+    size = max(0, round(np.log2(len(data) / USUAL_CHUNKS)))
+    ends = _ends(rolled, size)
+    while size and len(ends) < USUAL_CHUNKS // 4:
         size -= 1
-        ends = np.flatnonzero((rolled & np.uint32((1 << size) - 1)) == 0)
+        ends = _ends(rolled, size)
     while len(ends) >= MAX_CHUNKS:
         size += 1
-        ends = ends[(rolled[ends] & np.uint32((1 << size) - 1)) == 0]
+        ends = _ends(rolled, size)
     values = _BYTES[data]
     starts = np.concatenate([[0], ends[ends < len(data) - 1] + 1])
     totals = np.add.reduceat(values, starts)
