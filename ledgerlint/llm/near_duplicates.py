@@ -28,14 +28,18 @@ BANDS, ROWS = 40, 5
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LOW = np.uint64(0xFFFFFFFF)
 _GROUP = 60_000
+#: Equal slots, of BANDS * ROWS, below which a pair is no link: at the threshold 150 are expected,
+#: and fewer than this come up once in two million pairs.
+LIKELY_SLOTS = 120
+BLOCK = 256
 
 
 def signatures(sets: list[np.ndarray], slots: int) -> np.ndarray:
     """SuperMinHash signatures of non-empty sets, one row of ``slots`` values for each."""
-    count = len(sets)
-    out = np.full(count * slots, _EMPTY)
+    size = len(sets)
+    out = np.full(size * slots, _EMPTY)
     element = np.concatenate(sets)
-    base = np.repeat(np.arange(count) * slots, [len(s) for s in sets])
+    base = np.repeat(np.arange(size) * slots, [len(s) for s in sets])
     order = None
     for rank in range(slots):
         draw = mix(element + np.uint64((rank * 0xA0761D6478BD642F + 1) % 2**64))
@@ -47,7 +51,7 @@ def signatures(sets: list[np.ndarray], slots: int) -> np.ndarray:
             slot = order[rows, pick].astype(np.int64)
             order[rows, pick] = order[:, rank]
         np.minimum.at(out, base + slot, (np.uint64(rank) << np.uint64(32)) | (draw & _LOW))
-        unfilled = (out.reshape(count, slots) == _EMPTY).any(axis=1)
+        unfilled = (out.reshape(size, slots) == _EMPTY).any(axis=1)
         if not unfilled.any():
             break
         active = unfilled[base // slots]
@@ -57,13 +61,13 @@ def signatures(sets: list[np.ndarray], slots: int) -> np.ndarray:
             order[np.arange(len(element)), pick] = 0
         elif 2 * np.count_nonzero(active) < len(active):
             element, base, order = element[active], base[active], order[active]
-    return out.reshape(count, slots)
+    return out.reshape(size, slots)
 
 
-def _bands(sets: list[np.ndarray]) -> np.ndarray:
-    """One hash for each band of each set's signature; equal hashes mean equal bands."""
-    rows = signatures(sets, BANDS * ROWS).reshape(len(sets), BANDS, ROWS)
-    key = np.tile(np.arange(BANDS, dtype=np.uint64), (len(sets), 1))
+def _bands(signed: np.ndarray) -> np.ndarray:
+    """One hash for each band of each signature; equal hashes mean equal bands."""
+    rows = signed.reshape(-1, BANDS, ROWS)
+    key = np.tile(np.arange(BANDS, dtype=np.uint64), (len(rows), 1))
     for i in range(ROWS):
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, i])
     return key.view(np.int64)
@@ -90,7 +94,8 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ids = batch["doc_id"].iloc[done : done + len(run)]
             done += len(run)
             filled = [s for s in run if len(s)]
-            bands = iter(_bands(filled)) if filled else iter(())
+            signed = signatures(filled, BANDS * ROWS) if filled else np.empty((0, BANDS * ROWS), np.uint64)
+            bands, marks = iter(_bands(signed)), iter(signed.astype(np.uint8))
             digests = [xxhash.xxh3_128_intdigest(s.tobytes()) if len(s) else 0 for s in run]
             yield pd.DataFrame({
                 "doc_id": ids.astype("Int64"),
@@ -98,6 +103,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "set_high": np.array([d >> 64 for d in digests], np.uint64).view(np.int64),
                 "set_low": np.array([d & 0xFFFFFFFFFFFFFFFF for d in digests], np.uint64).view(np.int64),
                 "bands": [next(bands) if len(s) else None for s in run],
+                "marks": [next(marks).tobytes() if len(s) else None for s in run],
             })
 
 
@@ -110,11 +116,15 @@ def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if seen is None or hub_text != seen:
                 seen, hub = hub_text, shingle_set(hub_text)
             mine = shingle_set(text)
-            shared = overlap(mine, hub)
-            keep.append(100 * shared >= SIMILARITY * (len(mine) + len(hub) - shared) and _low(mine) == set_low and _low(hub) == hub_low)
+            keep.append(_alike(mine, hub) and _low(mine) == set_low and _low(hub) == hub_low)
         yield batch.loc[keep, ["src", "dst"]]
 
 
+def _alike(a: np.ndarray, b: np.ndarray) -> bool:
+    shared = overlap(a, b)
+    return 100 * shared >= SIMILARITY * (len(a) + len(b) - shared)
+
+
 def _low(shingles: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_128_intdigest(shingles.tobytes()) & 0xFFFFFFFFFFFFFFFF).astype(np.int64))
 
@@ -128,30 +138,103 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.mapInPandas(_confirm, "src long, dst long")
 
 
-def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Verified links between distinct sets that share a band.
+def _pairs(members: DataFrame, hub: str) -> DataFrame:
+    """Candidate pairs of a member and a hub (a struct of ``rep`` and ``set_low``) each."""
+    ends = [F.col(f"{hub}.rep").alias("src"), F.col(f"{hub}.set_low").alias("src_low"), F.col("rep").alias("dst"), F.col("set_low").alias("dst_low")]
+    return members.select(*ends).distinct()
+
+
+def _open_members(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Members, with their components, of buckets that hold more than one component."""
+    labels = connected_components(links).withColumnRenamed("node", "rep")
+    labelled = shared.join(labels, "rep", "left").select("band", "rep", "set_low", F.coalesce("component", "rep").alias("component"))
+    split = labelled.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b").select("band")
+    return store_table(labelled.join(split, "band"), "open")
+
+
+def _likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Members of two blocks, each with the partners that its signature allows a link with.
+
+    Only pairs across components count, and each only in the first band that both share.
+    """
+    for batch in batches:
+        rows = []
+        for task, band, left, right in zip(batch["task"], batch["band"], batch["left"], batch["right"]):
+            marks, keys, component = _columns(right)
+            for member, own_marks, own_keys, own_component in zip(left, *_columns(left)):
+                shared = keys == own_keys
+                fits = (shared.argmax(axis=1) == np.flatnonzero(own_keys == _key(band))[0]) & (component != own_component)
+                fits[fits] = (marks[fits] == own_marks).sum(axis=1) >= LIKELY_SLOTS
+                partners = [right[i]["rep"] for i in np.flatnonzero(fits)]
+                if partners:
+                    rows.append((task, member["rep"], member["set_low"], partners))
+                    rows += [(task, right[i]["rep"], right[i]["set_low"], []) for i in np.flatnonzero(fits)]
+        out = pd.DataFrame(rows, columns=["task", "rep", "set_low", "partners"])
+        yield out[(out["partners"].str.len() > 0) | ~out.duplicated(["task", "rep"])]
+
+
+def _key(band: int) -> int:
+    return band & 0x7FFFFFFF
+
+
+def _columns(members: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    marks = np.frombuffer(b"".join(m["marks"] for m in members), np.uint8).reshape(len(members), -1)
+    return marks, np.array([m["keys"] for m in members]), np.array([m["component"] for m in members])
+
+
+def _confirm_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links among the members of each row that are named as each other's partners."""
+    for batch in batches:
+        rows = []
+        for members in batch["members"]:
+            sets = {}
+            for m in members:
+                if m["rep"] not in sets:
+                    shingles = shingle_set(m["text"])
+                    if _low(shingles) == m["set_low"]:
+                        sets[m["rep"]] = shingles
+            for m in members:
+                rows += [(m["rep"], p) for p in m["partners"] if m["rep"] in sets and p in sets and _alike(sets[m["rep"]], sets[p])]
+        yield pd.DataFrame(rows, columns=["src", "dst"])
+
+
+def _across(apart: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Verified links within a bucket but across components.
+
+    Buckets are compared in pairs of blocks of about ``BLOCK`` members: by signature first, and
+    on full texts where that allows a link. Pairs never become rows, and no bucket is one
+    task's work.
+    """
+    sizes = apart.groupBy("band").count().filter(F.col("count") > 2)  # of two, one has met the other as its hub
+    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
+    members = apart.join(sizes.select("band", blocks.alias("blocks")), "band").join(signed, "rep")
+    member = F.struct("rep", "set_low", "component", "marks", "keys").alias("member")
+    members = members.select("band", "blocks", F.pmod(F.xxhash64("rep"), "blocks").cast("int").alias("block"), member)
+    both = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    first, second = F.least("block", "other"), F.greatest("block", "other")
+    side = both.withColumn("task", F.xxhash64("band", first, second)).groupBy("task", "band")
+    left, right = (F.collect_list(F.when(place, F.col("member"))) for place in (F.col("block") <= F.col("other"), F.col("block") >= F.col("other")))
+    likely = side.agg(left.alias("left"), right.alias("right")).mapInPandas(_likely, "task long, rep long, set_low long, partners array<long>")
+    likely = store_table(likely, "likely")
+    told = likely.join(texts.withColumnRenamed("doc_id", "rep"), "rep")
+    grouped = told.groupBy("task").agg(F.collect_list(F.struct("rep", "set_low", "partners", "text")).alias("members"))
+    return grouped.select("members").mapInPandas(_confirm_blocks, "src long, dst long")
+
+
+def _links(members: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Verified links that connect all distinct sets which share a band and are alike.
 
     ``members`` has ``band``, ``rep``, ``set_low``. A bucket first compares everyone with one
     hub only, so a large group of near copies costs as many comparisons as it has members.
-    Buckets whose members do not all end up connected are then compared in full across
-    their components, which leaves no candidate pair undecided.
+    Only where that leaves several components in a bucket are its other pairs looked at.
     """
-    hub = F.min(F.struct("rep", "set_low"))
-    hubs = members.groupBy("band").agg(hub.alias("hub"), F.max("rep").alias("last")).filter(F.col("hub.rep") < F.col("last"))
-    shared = store_table(members.join(hubs.select("band", "hub"), "band"), "buckets")
-    stars = shared.filter(F.col("rep") != F.col("hub.rep")).select(
-        F.col("hub.rep").alias("src"), F.col("hub.set_low").alias("src_low"), F.col("rep").alias("dst"), F.col("set_low").alias("dst_low")
-    ).distinct()
-    first = store_table(_verified(stars, texts), "links")
-    labels = connected_components(first).withColumnRenamed("node", "rep")
-    labelled = shared.join(labels, "rep", "left").select("band", "rep", "set_low", F.coalesce("component", "rep").alias("component"))
-    split = labelled.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b").select("band")
-    open_members = store_table(labelled.join(split, "band"), "open")
-    a, b = open_members.alias("a"), open_members.alias("b")
-    across = a.join(b, "band").filter("a.component < b.component").select(
-        F.col("a.rep").alias("src"), F.col("a.set_low").alias("src_low"), F.col("b.rep").alias("dst"), F.col("b.set_low").alias("dst_low")
-    ).distinct().join(stars, ["src", "src_low", "dst", "dst_low"], "left_anti")
-    return first.unionByName(_verified(across, texts))
+    hubs = members.groupBy("band").agg(F.min(F.struct("rep", "set_low")).alias("hub"), F.max("rep").alias("last"))
+    hubs = hubs.filter(F.col("hub.rep") < F.col("last")).select("band", "hub")
+    shared = store_table(members.join(hubs, "band"), "buckets")
+    ends = [F.col("hub.rep").alias("src"), F.col("hub.set_low").alias("src_low"), F.col("rep").alias("dst"), F.col("set_low").alias("dst_low")]
+    tested = shared.filter(F.col("rep") != F.col("hub.rep")).select(*ends).distinct()
+    links = store_table(_verified(tested, texts), "links")
+    return links.unionByName(_across(_open_members(shared.drop("hub"), links), signed, texts))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -164,17 +247,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     there are. Rows that repeat an id count as one document. An empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>"
+    schema = "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>, marks binary"
     sketches = store_table(docs.mapInPandas(_sketch, schema), "sketches")
     usable = sketches.filter((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     key = ["set_high", "set_low"]
-    sets = store_table(usable.groupBy(*key).agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "sets")
+    sets = store_table(usable.groupBy(*key).agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("marks").alias("marks")), "sets")
     members = sets.select("rep", "set_low", F.explode("bands").alias("band"))
-    links = store_table(_links(members, docs), "links")
+    signed = sets.select("rep", "marks", F.transform("bands", lambda b: b.bitwiseAND(0x7FFFFFFF).cast("int")).alias("keys"))
+    links = store_table(_links(members, signed, docs), "links")
     labels = connected_components(links).withColumnRenamed("node", "rep")
     grouped = sets.select(*key, "rep", "copies").join(labels, "rep", "left").filter((F.col("copies") > 1) | F.col("component").isNotNull())
     groups = grouped.select(*key, F.coalesce("component", "rep").alias("component"))
-    out = sketches.drop("bands").join(groups, key, "left")
+    out = sketches.drop("bands", "marks").join(groups, key, "left")
     found = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return out.select("doc_id", "n_shingles", found.alias("component_id"), F.coalesce(F.col("doc_id") == found, F.lit(True)).alias("kept"))
 
