@@ -9,7 +9,9 @@ ignored). Everything else about pages is extracted with native regular expressio
 from __future__ import annotations
 
 import html
+import json
 from html.parser import HTMLParser
+from xml.etree.ElementTree import Element, SubElement
 
 import pandas as pd
 from pyspark.sql import Column
@@ -30,111 +32,103 @@ DETAIL_LABELS = {
 CLASSIFICATIONS_LEGEND = "Active Classifications"
 DETAIL_FIELDS = [*DETAIL_LABELS.values(), "classifications"]
 
-# Elements that never have content; a start tag of one is treated as self-closing.
-VOID_TAGS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"})
-
 DETAIL_TYPE = T.StructType(
     [T.StructField("has_field", T.BooleanType())] + [T.StructField(f, T.StringType()) for f in DETAIL_FIELDS]
 )
 
 
-@F.pandas_udf(T.StringType())
-def html_unescape(texts: pd.Series) -> pd.Series:
-    """Decode every HTML character reference (named, decimal and hexadecimal)."""
-    return texts.map(lambda t: None if t is None else (html.unescape(t) if "&" in t else t))
+@F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
+def html_unescape_rows(tables: pd.Series) -> pd.Series:
+    """Decode every character reference in the cells of a table column."""
+    return tables.map(lambda rows: None if rows is None else [[html.unescape(cell) for cell in row] for row in rows])
+
+
+def record_text(value: object) -> str:
+    """A decoded JSON value as register text: True/False, '' for null, others as written."""
+    if value is None:
+        return ""
+    return value if isinstance(value, str) else json.dumps(value, ensure_ascii=False) if isinstance(value, (list, dict)) else str(value)
+
+
+def read_records(data: str | None) -> list[dict[str, str]] | None:
+    """The records of an entity-encoded JSON array of objects; None when it is not one."""
+    try:
+        records = json.loads(html.unescape(data or ""), parse_int=str, parse_float=str, parse_constant=str)
+    except ValueError:
+        return None
+    if not isinstance(records, list) or not all(isinstance(r, dict) for r in records):
+        return None
+    return [{key: record_text(value) for key, value in record.items()} for record in records]
+
+
+@F.pandas_udf(T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+def embedded_json(data: pd.Series) -> pd.Series:
+    """Arrow-batched wrapper of read_records over a column of encoded arrays."""
+    return pd.Series([read_records(d) for d in data], dtype=object)
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def html_unescape_each(arrays: pd.Series) -> pd.Series:
-    """Decode character references in every element of an array column."""
-    return arrays.map(lambda a: None if a is None else [None if t is None else (html.unescape(t) if "&" in t else t) for t in a])
+# Elements that never have content.
+VOID_TAGS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"})
 
 
-class _Tokens(HTMLParser):
-    """Flattens a fragment into ('open'|'close'|'text', name-or-text, attrs) events."""
+class _Document(HTMLParser):
+    """Builds an element tree from markup as found, closing what the page left open."""
 
-    def __init__(self) -> None:
+    def __init__(self, markup: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.events: list[tuple[str, str, dict]] = []
+        self.root = Element("fragment")
+        self._path = [self.root]
+        self.feed(markup)
+        self.close()
 
     def handle_starttag(self, tag, attrs):
-        self.events.append(("open", tag, dict(attrs)))
-        if tag in VOID_TAGS:
-            self.events.append(("close", tag, {}))
-
-    def handle_startendtag(self, tag, attrs):
-        self.events.append(("open", tag, dict(attrs)))
-        self.events.append(("close", tag, {}))
+        element = SubElement(self._path[-1], tag, {name: value or "" for name, value in attrs})
+        if tag not in VOID_TAGS:
+            self._path.append(element)
 
     def handle_endtag(self, tag):
-        if tag not in VOID_TAGS:
-            self.events.append(("close", tag, {}))
+        depth = max((i for i, element in enumerate(self._path) if element.tag == tag), default=0)
+        if depth:
+            del self._path[depth:]
 
     def handle_data(self, data):
-        self.events.append(("text", data, {}))
+        here = self._path[-1]
+        if len(here):
+            here[-1].tail = (here[-1].tail or "") + data
+        else:
+            here.text = (here.text or "") + data
 
 
-def tokens(fragment: str) -> list[tuple[str, str, dict]]:
-    parser = _Tokens()
-    parser.feed(fragment)
-    parser.close()
-    return parser.events
+def direct_lines(element: Element) -> list[str]:
+    """The element's own text without that of nested elements, in trimmed lines split at <br>."""
+    own = (element.text or "") + "".join(("\0" if child.tag == "br" else "") + (child.tail or "") for child in element)
+    return [line for line in map(str.strip, own.split("\0")) if line]
 
 
-def _blocks(events):
-    """Yield (legend, css_class, pieces) for each display-label/display-field div.
+def read_detail(fragment: str | None) -> dict:
+    """The nine record fields of a detail fragment; has_field is False on a template miss.
 
-    Only text directly inside the div counts; a top-level <br> ends a piece.
+    A value belongs to the label block right before it. Values under the legend of the
+    classifications need no label and form a list.
     """
-    legend, legend_text, in_legend = "", [], False
-    block = None
-    for kind, name, attrs in events:
-        if block is None:
-            if kind == "open" and name == "legend":
-                in_legend, legend_text = True, []
-            elif kind == "close" and name == "legend":
-                in_legend, legend = False, "".join(legend_text).strip()
-            elif kind == "text" and in_legend:
-                legend_text.append(name)
-            elif kind == "open" and name == "div" and attrs.get("class") in ("display-label", "display-field"):
-                block = {"css": attrs.get("class"), "depth": 0, "pieces": [], "buf": []}
-            continue
-        if kind == "text":
-            if block["depth"] == 0:
-                block["buf"].append(name)
-        elif kind == "open":
-            if name == "br" and block["depth"] == 0:
-                block["pieces"].append("".join(block["buf"]).strip())
-                block["buf"] = []
-            elif name != "br":
-                block["depth"] += 1
-        elif kind == "close" and name != "br":
-            if block["depth"] > 0:
-                block["depth"] -= 1
-            elif name == "div":
-                block["pieces"].append("".join(block["buf"]).strip())
-                yield legend, block["css"], [p for p in block["pieces"] if p]
-                block = None
-
-
-def read_detail(fragment: str | None) -> dict:
-    """The nine record fields of a detail fragment; has_field is False on a template miss."""
-    record = {f: "" for f in DETAIL_FIELDS}
-    record["has_field"] = False
-    if not fragment:
-        return record
+    root = _Document((fragment or "").replace("\0", "")).root
+    marks = [e for e in root.iter() if e.tag == "legend" or (e.tag == "div" and e.get("class") in ("display-label", "display-field"))]
+    legend = ""
+    found = {}
     label = None
-    for legend, css, pieces in _blocks(tokens(fragment)):
-        if css == "display-label":
-            label = " ".join(pieces)
-            continue
-        record["has_field"] = True
-        if legend == CLASSIFICATIONS_LEGEND:
-            record["classifications"] = "; ".join(pieces)
-        elif label in DETAIL_LABELS:
-            record[DETAIL_LABELS[label]] = " ".join(pieces)
-        label = None
-    return record
+    for mark in marks:
+        if mark.tag == "legend":
+            legend = "".join(mark.itertext()).strip()
+        elif mark.get("class") == "display-label":
+            label = mark
+        else:
+            lines = direct_lines(mark)
+            listed = legend == CLASSIFICATIONS_LEGEND
+            name = CLASSIFICATIONS_LEGEND if listed else "" if label is None else " ".join(direct_lines(label))
+            found[name] = ("; " if listed else " ").join(lines)
+            label = None
+    fields = {field: found.get(name, "") for name, field in DETAIL_LABELS.items()}
+    return {"has_field": bool(found), **fields, "classifications": found.get(CLASSIFICATIONS_LEGEND, "")}
 
 
 @F.pandas_udf(DETAIL_TYPE)

@@ -46,15 +46,16 @@ def _error_if(cond: Column, code: str) -> Column:
     return F.when(cond, F.lit(code))
 
 
-# A token that the plain capitalisation rule would get wrong: digit-led or a legal suffix.
-SPECIAL_TOKEN = "(?i)(^| )([0-9]|(" + "|".join(LEGAL_SUFFIXES) + ")( |$))"
+# What plain capitalisation would get wrong: a token that is digit-led or a legal suffix, and
+# letters whose upper case is longer than they are.
+SPECIAL_TOKEN = r"(?i)(^| )([0-9]|(" + "|".join(LEGAL_SUFFIXES) + r")( |$))|[^\x00-\x7F]"
 
 
 def name_case(ws: Column) -> RoleResult:
     """Business-name casing per space-separated token.
 
     Digit-led tokens are kept, legal suffixes go upper case, and other tokens get an upper
-    first character and lower rest. Names without a digit-led or suffix token take the
+    first character and lower rest. ASCII names without a digit-led or suffix token take the
     native ``initcap`` path; only the others are cased token by token.
     """
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlint.functions.html import DETAIL_FIELDS, detail_fields, html_unescape, html_unescape_each, unescape_basic
+from ledgerlint.functions.html import DETAIL_FIELDS, detail_fields, embedded_json, html_unescape_rows, unescape_basic
 from ledgerlint.functions.text import WHITESPACE_CLASS, strip_whitespace, utf8_text
 
 DATA_VARIABLE = r'(?s)var data\s*=\s*"(.*?)"'
@@ -29,17 +29,6 @@ def page_text(pages: DataFrame) -> DataFrame:
     return pages.withColumn("text", utf8_text(F.col("content"))).drop("content")
 
 
-def _json_text(v: Column) -> Column:
-    """A decoded JSON scalar as register text: booleans True/False, null '', others as read."""
-    ty = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull() | (ty == "VOID"), F.lit(""))
-        .when(ty == "BOOLEAN", F.when(v.cast("boolean"), F.lit("True")).otherwise(F.lit("False")))
-        .when(ty.startswith("OBJECT") | ty.startswith("ARRAY"), F.to_json(v))
-        .otherwise(v.cast("string"))
-    )
-
-
 def decoded_data(results: DataFrame) -> DataFrame:
     """Per results page: whether it holds the data variable, and its records array.
 
@@ -48,9 +37,7 @@ def decoded_data(results: DataFrame) -> DataFrame:
     """
     has_var = F.col("text").rlike(DATA_VARIABLE)
     raw = F.regexp_extract(F.col("text"), DATA_VARIABLE, 1)
-    parsed = F.from_json(html_unescape(raw), "array<map<string,variant>>")
-    records = F.transform(parsed, lambda m: F.transform_values(m, lambda k, v: _json_text(v)))
-    return results.withColumn("has_data", has_var).withColumn("records", F.when(has_var, records))
+    return results.withColumn("has_data", has_var).withColumn("records", F.when(has_var, embedded_json(raw)))
 
 
 def embedded_records(results_text: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -76,8 +63,7 @@ def page_summary(results_text: DataFrame) -> DataFrame:
 def link_keys(search_text: DataFrame) -> DataFrame:
     """Distinct account keys linked from each search page's anchors, in first-seen order."""
     onclicks = F.regexp_extract_all(F.col("text"), F.lit(ANCHOR_ONCLICK), 1)
-    calls = F.filter(F.transform(onclicks, unescape_basic), lambda o: o.rlike(ACCOUNT_CALL))
-    keys = F.array_distinct(F.transform(calls, lambda o: F.regexp_extract(o, ACCOUNT_CALL, 1)))
+    keys = F.array_distinct(F.flatten(F.transform(onclicks, lambda o: F.regexp_extract_all(unescape_basic(o), F.lit(ACCOUNT_CALL), 1))))
     return search_text.select("page_id", "run_id", F.col("key").alias("lookup"), F.posexplode(keys).alias("pos", "account_key")).withColumn("pos", F.col("pos").cast("int"))
 
 
@@ -95,9 +81,10 @@ TABLE_ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
 TABLE_CELL = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
 
 
-def _cell_text(cell: Column) -> Column:
-    """Full text of a cell (nested markup dropped), folded and trimmed."""
-    return F.trim(F.regexp_replace(F.regexp_replace(cell, "(?s)<[^>]*>", ""), WHITESPACE_CLASS + "+", " "))
+def _rows_text(rows: Column) -> Column:
+    """Full text of the cells of table rows: markup dropped, entities decoded, then folded and trimmed."""
+    cells = F.transform(rows, lambda r: F.transform(F.regexp_extract_all(r, F.lit(TABLE_CELL), 1), lambda c: F.regexp_replace(c, "(?s)<[^>]*>", "")))
+    return F.transform(html_unescape_rows(cells), lambda r: F.transform(r, lambda c: F.trim(F.regexp_replace(c, WHITESPACE_CLASS + "+", " "))))
 
 
 def qualifier_rows_array(qualifiers_text: DataFrame) -> DataFrame:
@@ -109,21 +96,18 @@ def qualifier_rows_array(qualifiers_text: DataFrame) -> DataFrame:
     def rows_in(section: str) -> Column:
         return F.flatten(F.transform(F.regexp_extract_all("text", F.lit(section), 1), lambda b: F.regexp_extract_all(b, F.lit(TABLE_ROW), 1)))
 
-    head = F.regexp_extract_all(F.coalesce(F.get(rows_in(THEAD), 0), F.lit("")), F.lit(TABLE_CELL), 1)
     staged = qualifiers_text.select(
-        "page_id", "run_id", "key", "fetched_at",
-        F.transform(rows_in(TBODY), lambda r: F.transform(F.regexp_extract_all(r, F.lit(TABLE_CELL), 1), _cell_text)).alias("_cells"),
-        F.transform(head, _cell_text).alias("_head"),
+        "page_id", "run_id", "key", "fetched_at", _rows_text(rows_in(TBODY)).alias("_cells"), F.get(_rows_text(F.slice(rows_in(THEAD), 1, 1)), 0).alias("_head")
     )
     kept = F.filter(
         "_cells",
-        lambda cells: (F.size(cells) >= 3) & ~((F.size("_head") >= 3) & (F.slice(cells, 1, 3) == F.slice("_head", 1, 3))),
+        lambda cells: (F.size(cells) >= 3) & ~F.coalesce((F.size("_head") >= 3) & (F.slice(cells, 1, 3) == F.slice("_head", 1, 3)), F.lit(False)),
     )
     return staged.select(
         "page_id", "run_id", "key", "fetched_at",
-        html_unescape_each(F.transform(kept, lambda c: c[0])).alias("names"),
-        html_unescape_each(F.transform(kept, lambda c: c[1])).alias("numbers"),
-        html_unescape_each(F.transform(kept, lambda c: c[2])).alias("statuses"),
+        F.transform(kept, lambda c: c[0]).alias("names"),
+        F.transform(kept, lambda c: c[1]).alias("numbers"),
+        F.transform(kept, lambda c: c[2]).alias("statuses"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlint.contract import TableContract, load_contract
 from ledgerlint.operators import cleaning, dedup
 from ledgerlint.operators.keys import keyed
-from ledgerlint.session import scratch_dir
+from ledgerlint.session import scratch_dir, store_table
 from ledgerlint.sources.csv_text import read_csv_text, write_csv_text
 from ledgerlint.sources.tables import RECORD_META, read_table, table_path
 
@@ -34,11 +34,15 @@ def keyed_records(spark: SparkSession, base: str, table: str) -> DataFrame:
 
 
 def annotated_run(records: DataFrame, contract: TableContract, with_dedup: bool = True) -> DataFrame:
-    """Check the shape, key and clean every run of a record table, marking dedup survivors."""
+    """Check the shape, key and clean every run of a record table, marking dedup survivors.
+
+    The cleaned frame is stored once, so that each cell is cleaned a single time however many
+    logs, counts and tables are read off it.
+    """
     contract.check_columns(records.columns, allowed_extra=RECORD_META)
     rows = keyed(records)
     meta = ["run_id", "record_pos", "ordinal", "row_key", "run_rows"]
-    annotated = cleaning.annotate(rows, contract, keep=meta)
+    annotated = store_table(cleaning.annotate(rows, contract, keep=meta), "cleaned")
     return dedup.mark_survivors(annotated, contract.dedup_key) if with_dedup else annotated
 
 
@@ -102,14 +106,13 @@ def sensitive_table(survivors: DataFrame, contract: TableContract) -> DataFrame:
 def publish(annotated: DataFrame, contract: TableContract, out: str) -> DataFrame:
     """Write every output of a cleaning run and return the run report read back.
 
-    The annotated frame is checkpointed to the cluster's shared checkpoint folder so the
-    several sinks read one materialised copy and a lost executor does not recompute the
-    cleaning lineage. The report is written before the tables; a run that is not conserved
+    The frame is stored in the cluster's shared folder, so the several sinks read one copy
+    and a lost executor does not recompute the cleaning lineage. The report is written before the tables; a run that is not conserved
     is reported and then excluded from the published tables. Outputs are partitioned by
     run_id and overwritten per run (dynamic partition overwrite), so a rerun leaves one
     copy.
     """
-    frame = annotated.checkpoint(eager=True)
+    frame = store_table(annotated, "annotated")
     report = run_report(frame)
     report.write.mode("overwrite").parquet(f"{out}/run_report")
     report = frame.sparkSession.read.parquet(f"{out}/run_report")

@@ -182,10 +182,13 @@ def _baselines(spark: SparkSession, base: str, table: str) -> list[tuple[str, st
     return [(r.column_name, r.rule, int(r.baseline)) for r in rows]
 
 
-def limits_of(counts: DataFrame, baselines: list[tuple[str, str, int]]) -> DataFrame:
-    """Counts per (run, column, rule) against x + 1.645·√x limits, plus a '*' total row."""
+def limits_of(counts: DataFrame, baselines: list[tuple[str, str, int]], runs: DataFrame) -> DataFrame:
+    """Counts per (run, column, rule) against x + 1.645·√x limits, plus a '*' total row.
+
+    Every run of ``runs`` gets its rows, also one in which no rule fired.
+    """
     per_rule = counts.groupBy("run_id", "column", "rule").agg(F.sum("count").cast("long").alias("count"))
-    runs = counts.select("run_id").distinct()
+    runs = runs.select("run_id").distinct()
     base_arr = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(r).alias("rule"), F.lit(b).cast("long").alias("baseline")) for c, r, b in baselines]) if baselines else F.array().cast("array<struct<column:string,rule:string,baseline:bigint>>")
     expected = runs.select("run_id", F.inline(base_arr))
     rows = per_rule.join(expected, ["run_id", "column", "rule"], "full").withColumn("count", F.coalesce("count", F.lit(0)).cast("long"))
@@ -201,7 +204,7 @@ def limits_of(counts: DataFrame, baselines: list[tuple[str, str, int]]) -> DataF
 def violation_limits(spark: SparkSession, base: str) -> DataFrame:
     """Each rule's count in a vendor run against its baseline limit, plus a total backstop."""
     annotated, _ = cleaning_runs.annotated_vendors(spark, base, with_dedup=False)
-    return limits_of(cleaning_runs.count_rules(annotated), _baselines(spark, base, "vendor"))
+    return limits_of(cleaning_runs.count_rules(annotated), _baselines(spark, base, "vendor"), annotated)
 
 
 def gate(report: DataFrame, conf: DataFrame, limits: DataFrame, registry: DataFrame) -> DataFrame:
@@ -234,7 +237,7 @@ def _gate_inputs(spark: SparkSession, base: str):
     annotated, contract = cleaning_runs.annotated_vendors(spark, base)
     annotated = annotated.checkpoint(eager=True)
     report = cleaning_runs.run_report(annotated)
-    limits = limits_of(cleaning_runs.count_rules(annotated), _baselines(spark, base, "vendor"))
+    limits = limits_of(cleaning_runs.count_rules(annotated), _baselines(spark, base, "vendor"), annotated)
     vendors = _as_of(spark, base, vendor_keys(spark, base))
     registry = _registry(spark, base)
     conf = resolve.confirmed(vendors, registry).checkpoint(eager=True)
