@@ -32,6 +32,7 @@ _GROUP = 60_000
 #: and fewer than this come up once in two million pairs.
 LIKELY_SLOTS = 120
 BLOCK = 256
+FILTER_BITS = 1 << 25
 
 
 def signatures(sets: list[np.ndarray], slots: int) -> np.ndarray:
@@ -221,6 +222,27 @@ def _across(apart: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
     return grouped.select("members").mapInPandas(_confirm_blocks, "src long, dst long")
 
 
+def _texts_of(reps: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents that may be among ``reps``, sorted out before their texts are moved.
+
+    A bitmap of fixed size marks the hashes of the wanted ids. It lets some other documents
+    through, more of them the fuller it is; the joins that follow drop those.
+    """
+    place = F.pmod(F.xxhash64("rep"), F.lit(FILTER_BITS))
+    words = reps.select(F.floor(place / 64).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int")).alias("bit"))
+    words = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()  # at most FILTER_BITS / 64 rows
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    sent = docs.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def wanted(places: pd.Series) -> pd.Series:
+        at = places.fillna(0).to_numpy(np.int64)
+        return pd.Series((sent.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return docs.filter(wanted(F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))))
+
+
 def _links(members: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
     """Verified links that connect all distinct sets which share a band and are alike.
 
@@ -232,6 +254,7 @@ def _links(members: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame
     hubs = hubs.filter(F.col("hub.rep") < F.col("last")).select("band", "hub")
     shared = store_table(members.join(hubs, "band"), "buckets")
     ends = [F.col("hub.rep").alias("src"), F.col("hub.set_low").alias("src_low"), F.col("rep").alias("dst"), F.col("set_low").alias("dst_low")]
+    texts = _texts_of(shared.select("rep"), texts)
     tested = shared.filter(F.col("rep") != F.col("hub.rep")).select(*ends).distinct()
     links = store_table(_verified(tested, texts), "links")
     return links.unionByName(_across(_open_members(shared.drop("hub"), links), signed, texts))

@@ -20,7 +20,7 @@ from ledgerlint.sources.tables import read_table
 
 #: Vectors in one task's lists, and queries that it answers at a time.
 BLOCK, QUERIES = 8192, 4096
-_PARTS = 8
+_PARTS = 4
 
 
 class SortedLists:
