@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from ledgerlint.contract import TableContract, load_contract
 from ledgerlint.operators import cleaning, dedup
 from ledgerlint.operators.keys import keyed
-from ledgerlint.session import scratch_dir, store_table
+from ledgerlint.session import output_dir, store_table
 from ledgerlint.sources.csv_text import read_csv_text, write_csv_text
-from ledgerlint.sources.tables import RECORD_META, read_table, table_path
+from ledgerlint.sources.tables import RECORD_META, read_table, table_path, write_runs
 
 RUN_IDS = ["run_id", "row_key"]
 
@@ -104,32 +104,29 @@ def sensitive_table(survivors: DataFrame, contract: TableContract) -> DataFrame:
 
 
 def publish(annotated: DataFrame, contract: TableContract, out: str) -> DataFrame:
-    """Write every output of a cleaning run and return the run report read back.
+    """Write every output of a cleaning run and return the reports of its runs, read back.
 
     The frame is stored in the cluster's shared folder, so the several sinks read one copy
-    and a lost executor does not recompute the cleaning lineage. The report is written before the tables; a run that is not conserved
-    is reported and then excluded from the published tables. Outputs are partitioned by
-    run_id and overwritten per run (dynamic partition overwrite), so a rerun leaves one
-    copy.
+    and a lost executor does not recompute the cleaning lineage. The report is written before
+    the tables; a run that is not conserved is reported, and nothing of it stays published.
+    Outputs are partitioned by run_id and replaced per run, so a rerun leaves one copy.
     """
     frame = store_table(annotated, "annotated")
-    report = run_report(frame)
-    report.write.mode("overwrite").parquet(f"{out}/run_report")
-    report = frame.sparkSession.read.parquet(f"{out}/run_report")
-    ok_runs = report.filter("conserved").select("run_id")
-    publishable = frame.join(ok_runs, "run_id", "left_semi")
-    spark = frame.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        surv = dedup.survivors(publishable)
-        public_table(surv, contract).write.mode("overwrite").partitionBy("run_id").parquet(f"{out}/public")
-        sensitive_table(surv, contract).write.mode("overwrite").partitionBy("run_id").parquet(f"{out}/sensitive")
-        cleaning.correction_rows(frame, RUN_IDS).write.mode("overwrite").partitionBy("run_id").parquet(f"{out}/corrections")
-        cleaning.violation_rows(frame, RUN_IDS).write.mode("overwrite").partitionBy("run_id").parquet(f"{out}/violations")
-        dedup.drops(frame).write.mode("overwrite").partitionBy("run_id").parquet(f"{out}/dedup_drops")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    stored = write_runs(run_report(frame), f"{out}/report")
+    runs = frame.select("run_id").distinct()
+    report = stored.join(runs, "run_id", "left_semi")
+    counts = report.collect()  # One row for each run.
+
+    def without(column: str) -> list[str]:
+        return [r.run_id for r in counts if not r[column] and r.run_id is not None]
+
+    unsound = without("conserved")
+    kept = dedup.survivors(frame).filter(~F.col("run_id").isin(unsound)) if unsound else dedup.survivors(frame)
+    write_runs(public_table(kept, contract), f"{out}/public", unsound)
+    write_runs(sensitive_table(kept, contract), f"{out}/contacts", unsound)
+    write_runs(cleaning.correction_rows(frame, RUN_IDS), f"{out}/corrections", without("corrections"))
+    write_runs(cleaning.violation_rows(frame, RUN_IDS), f"{out}/violations", without("violations"))
+    write_runs(dedup.drops(frame), f"{out}/dedup_drops", without("dedup_drops"))
     return report
 
 
@@ -180,10 +177,14 @@ def rule_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def split_sensitive(spark: SparkSession, base: str) -> DataFrame:
-    """The personal-data side of the cleaned vendor survivors (the public side is in public_table)."""
+    """The personal-data side of the cleaned vendor survivors; the public side is written beside it."""
     annotated, contract = annotated_vendors(spark, base)
-    contract.check_renames()
-    return sensitive_table(dedup.survivors(annotated), contract)
+    survivors = dedup.survivors(annotated)
+    out = output_dir("vendor-split", read_table(spark, base, "vendor_records"))
+    write_runs(public_table(survivors, contract), f"{out}/public")
+    sensitive = sensitive_table(survivors, contract)
+    write_runs(sensitive, f"{out}/contacts")
+    return sensitive
 
 
 def export_public_csv(spark: SparkSession, base: str) -> DataFrame:
@@ -191,7 +192,7 @@ def export_public_csv(spark: SparkSession, base: str) -> DataFrame:
     annotated, contract = annotated_vendors(spark, base)
     public = public_table(dedup.survivors(annotated), contract)
     columns = ["row_key", *[c.output_name for c in contract.public_columns]]
-    path = scratch_dir(spark, "public-csv")
+    path = output_dir("public-csv", read_table(spark, base, "vendor_records"))
     write_csv_text(public, path, columns, partition_by=["run_id"])
     back = read_csv_text(spark, path, columns, partition_cols=["run_id"])
     value_cols = columns[1:]
@@ -205,10 +206,10 @@ def export_public_csv(spark: SparkSession, base: str) -> DataFrame:
 def clean_vendor_run(spark: SparkSession, base: str) -> DataFrame:
     """Clean, deduplicate and publish every vendor run; returns the per-run report."""
     annotated, contract = annotated_vendors(spark, base)
-    return publish(annotated, contract, scratch_dir(spark, "clean-vendor-run"))
+    return publish(annotated, contract, output_dir("clean-vendor-run", read_table(spark, base, "vendor_records")))
 
 
 def clean_license_run(spark: SparkSession, base: str) -> DataFrame:
     """Clean, deduplicate by license number and publish every registry run; returns the report."""
     annotated, contract = annotated_licenses(spark, base)
-    return publish(annotated, contract, scratch_dir(spark, "clean-license-run"))
+    return publish(annotated, contract, output_dir("clean-license-run", read_table(spark, base, "license_records")))

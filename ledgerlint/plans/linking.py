@@ -9,7 +9,7 @@ from ledgerlint.functions.text import clean_whitespace
 from ledgerlint.operators import names, resolve
 from ledgerlint.operators.keys import keyed
 from ledgerlint.plans import cleaning_runs
-from ledgerlint.session import scratch_dir
+from ledgerlint.session import output_dir
 from ledgerlint.sources.tables import distinct_records, read_table
 
 
@@ -76,7 +76,7 @@ def match_vendors_to_registry(spark: SparkSession, base: str) -> DataFrame:
     vendors = vendor_keys(spark, base).filter(F.col("run_id") == vendor_runs).withColumn("registry_run", F.lit(newest_license))
     registry = resolve.registry_rows(distinct_records(licenses.filter(F.col("run_id") == newest_license)))
     res = resolve.cascade(vendors, registry)
-    out = scratch_dir(spark, "match-vendors")
+    out = output_dir("match-vendors", read_table(spark, base, "vendor_records"))
     res.write.mode("overwrite").parquet(f"{out}/resolutions")
     stored = spark.read.parquet(f"{out}/resolutions")
     summary = stored.agg(
@@ -247,7 +247,7 @@ def _gate_inputs(spark: SparkSession, base: str):
 def promotion_gate(spark: SparkSession, base: str) -> DataFrame:
     """PROMOTE or HALT for every vendor run, written before anything is published."""
     _, _, report, limits, conf, registry = _gate_inputs(spark, base)
-    out = scratch_dir(spark, "promotion-gate")
+    out = output_dir("promotion-gate", read_table(spark, base, "vendor_records"))
     gate(report, conf, limits, registry).write.mode("overwrite").parquet(f"{out}/decisions")
     return spark.read.parquet(f"{out}/decisions")
 
@@ -258,7 +258,7 @@ def reconcile_and_promote(spark: SparkSession, base: str) -> DataFrame:
     Returns one row per vendor run with its decision, reasons and metrics.
     """
     annotated, contract, report, limits, conf, registry = _gate_inputs(spark, base)
-    out = scratch_dir(spark, "reconcile-and-promote")
+    out = output_dir("reconcile-and-promote", read_table(spark, base, "vendor_records"))
     decisions = gate(report, conf, limits, registry)
     decisions.write.mode("overwrite").parquet(f"{out}/decisions")
     decided = spark.read.parquet(f"{out}/decisions")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlint.contract import ContractError
 from ledgerlint.operators import drift, extract
 from ledgerlint.plans.cleaning_runs import contract_for
-from ledgerlint.session import scratch_dir
+from ledgerlint.session import output_dir
 from ledgerlint.sources.tables import read_table
 
 REGISTRY_FIELDS = {
@@ -39,17 +39,19 @@ def pages_of(spark: SparkSession, base: str, kind: str, source: str | None = Non
     return extract.page_text(pages)
 
 
+def _write_rejects(spark: SparkSession, base: str, job: str, rejects: DataFrame) -> None:
+    """Keep the pages that a job could not read, with the reason."""
+    out = output_dir(job, read_table(spark, base, "landed_pages"))
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+
+
 def embedded_records(spark: SparkSession, base: str) -> DataFrame:
     """Every record of the data variable of every results page, as all-text maps."""
-    records, _ = extract.embedded_records(pages_of(spark, base, "results"))
+    records, rejects = extract.embedded_records(pages_of(spark, base, "results"))
+    _write_rejects(spark, base, "embedded-records", rejects)
     return records
 
 
-def embedded_rejects(spark: SparkSession, base: str) -> DataFrame:
-    _, rejects = extract.embedded_records(pages_of(spark, base, "results"))
-    return rejects
-
-
 def page_summary(spark: SparkSession, base: str) -> DataFrame:
     """Declared record count and filter clauses of every results page."""
     return extract.page_summary(pages_of(spark, base, "results"))
@@ -62,7 +64,8 @@ def link_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def label_fields(spark: SparkSession, base: str) -> DataFrame:
     """The nine named fields of every registry detail page (template misses excluded)."""
-    fields, _ = extract.label_fields(pages_of(spark, base, "detail"))
+    fields, rejects = extract.label_fields(pages_of(spark, base, "detail"))
+    _write_rejects(spark, base, "label-fields", rejects)
     return fields.drop("run_id", "fetched_at")
 
 
@@ -115,7 +118,7 @@ def run_manifest(spark: SparkSession, base: str) -> DataFrame:
 def build_registry_from_pages(spark: SparkSession, base: str) -> DataFrame:
     """12-column registry records per (run_id, key), with rejects, records and manifest stored."""
     records, rejects = registry_from_pages(spark, base)
-    out = scratch_dir(spark, "registry-from-pages")
+    out = output_dir("registry-from-pages", read_table(spark, base, "landed_pages"))
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     renamed = records.select("run_id", "key", *[F.col(k).alias(v) for k, v in REGISTRY_FIELDS.items()])
     renamed.write.mode("overwrite").partitionBy("run_id").parquet(f"{out}/records")
@@ -140,11 +143,20 @@ def manifest_shapes(records: DataFrame, contract_columns: list[str]) -> DataFram
     )
 
 
-def manifest_check(spark: SparkSession, base: str) -> DataFrame:
-    """Record shapes that differ from the 41-column vendor contract, per run."""
+def manifest_check(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Record shapes that differ from the 41-column vendor contract, per run.
+
+    The rows are written first; with ``strict``, any such shape then stops the job.
+    """
     contract = contract_for(spark, base, "vendor")
     records, _ = extract.embedded_records(pages_of(spark, base, "results"))
-    return manifest_shapes(records, contract.source_names)
+    out = output_dir("manifest-check", read_table(spark, base, "landed_pages"))
+    shapes = manifest_shapes(records, contract.source_names)
+    shapes.write.mode("overwrite").parquet(f"{out}/shapes")
+    shapes = spark.read.schema(shapes.schema).parquet(f"{out}/shapes")
+    if strict:
+        assert_shapes(shapes)
+    return shapes
 
 
 def assert_shapes(shapes: DataFrame) -> None:
@@ -204,9 +216,10 @@ def acquire_vendor_run(spark: SparkSession, base: str) -> DataFrame:
     """Land, decode, fingerprint and check every vendor run; one verdict per run.
 
     Raw page bytes are stored by source and run before any check reads them; decoded
-    records, the manifest, rejects and alarms are written next; the verdicts come last.
+    records, the manifest, rejects and alarms are written next; then the verdicts. Only
+    records of runs that pass are published.
     """
-    out = scratch_dir(spark, "acquire-vendor-run")
+    out = output_dir("acquire-vendor-run", read_table(spark, base, "landed_pages"))
     raw = read_table(spark, base, "landed_pages").filter((F.col("source") == "evp") & (F.col("kind") == "results"))
     raw.write.mode("overwrite").partitionBy("source", "run_id").parquet(f"{out}/raw")
     landed = spark.read.parquet(f"{out}/raw").filter(F.col("kind") == "results")
@@ -215,7 +228,8 @@ def acquire_vendor_run(spark: SparkSession, base: str) -> DataFrame:
     decoded = extract.decoded_data(results).select("page_id", "run_id", "has_data", "records").checkpoint(eager=True)
     records = decoded.filter("has_data").select("page_id", "run_id", F.posexplode("records").alias("record_pos", "record"))
     records.write.mode("overwrite").partitionBy("run_id").parquet(f"{out}/records")
-    decoded.filter(~F.col("has_data") | F.col("records").isNull()).select("page_id", "run_id", F.lit(extract.TEMPLATE_MISS).alias("reason")).write.mode("overwrite").parquet(f"{out}/rejects")
+    reason = F.when(F.col("has_data"), extract.MALFORMED_DATA).otherwise(extract.TEMPLATE_MISS)
+    decoded.filter(~F.col("has_data") | F.col("records").isNull()).select("page_id", "run_id", reason.alias("reason")).write.mode("overwrite").parquet(f"{out}/rejects")
     manifest = run_manifest_of(landed).join(records.groupBy("run_id").agg(F.count("*").alias("records")), "run_id", "left")
     manifest.write.mode("overwrite").parquet(f"{out}/manifest")
     summary = extract.page_summary(results).join(results.select("page_id", "fetched_at"), "page_id")
@@ -223,4 +237,6 @@ def acquire_vendor_run(spark: SparkSession, base: str) -> DataFrame:
     verdicts.write.mode("overwrite").parquet(f"{out}/verdicts")
     stored = spark.read.parquet(f"{out}/verdicts")
     drift.alarm_rows(stored).write.mode("overwrite").parquet(f"{out}/alarms")
+    passed = stored.filter(F.col("verdict") == "pass").select("run_id")
+    records.join(passed, "run_id", "left_semi").write.mode("overwrite").partitionBy("run_id").parquet(f"{out}/published")
     return stored.select("run_id", "pages", "declared_count", "parsed_count", "alarms", "verdict")

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from ledgerlint.functions.roles import EMAIL_BODY
 from ledgerlint.functions.text import utf8_text
 from ledgerlint.operators.keys import keyed
+from ledgerlint.session import output_dir
 from ledgerlint.sources.tables import data_columns, distinct_records, read_table
 
 # Contact patterns searched in free text: an address shaped like a well-formed email, and
@@ -70,16 +71,20 @@ def pii_scan(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pii_redact(spark: SparkSession, base: str) -> DataFrame:
-    """Registry cells whose value changes when emails and phone numbers are redacted."""
+    """Registry cells whose value changes when emails and phone numbers are redacted.
+
+    Copies of the landed pages are written with the same patterns and all account keys masked.
+    """
+    pages = read_table(spark, base, "landed_pages")
+    masked_pages(pages).write.mode("overwrite").parquet(f"{output_dir('masked-pages', pages)}/pages")
     df = distinct_records(read_table(spark, base, "license_records"))
     cols = data_columns(df)
     long = df.select("run_id", "record_pos", F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("raw")) for c in cols])))
     return long.withColumn("value", redact(F.col("raw"))).filter(F.col("value") != F.col("raw")).select("run_id", "record_pos", "column", "value")
 
 
-def masked_pages(spark: SparkSession, base: str) -> DataFrame:
+def masked_pages(pages: DataFrame) -> DataFrame:
     """Landed page copies with account keys masked and contact patterns redacted."""
-    pages = read_table(spark, base, "landed_pages")
     return pages.withColumn("content", F.encode(redact(mask_account_keys(utf8_text(F.col("content")))), "UTF-8"))
 
 

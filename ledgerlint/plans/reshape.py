@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerlint.functions.roles import PACK_SEPARATOR, list_items
 from ledgerlint.functions.text import clean_whitespace
-from ledgerlint.sources.tables import distinct_records, read_table
+from ledgerlint.session import output_dir, store_table
+from ledgerlint.sources.tables import distinct_records, read_table, write_runs
 
 QUALIFIER_COLUMNS = ["Qualifier_Number", "Qualifier_Name", "Qualifier_Status"]
 
@@ -44,8 +45,19 @@ def unpacked(licenses: DataFrame) -> DataFrame:
 
 
 def unpack_children(spark: SparkSession, base: str) -> DataFrame:
-    """One row per qualifier of every registry record, flagged when its lists differ in length."""
-    return unpacked(distinct_records(read_table(spark, base, "license_records")))
+    """One row per qualifier of every registry record, flagged when its lists differ in length.
+
+    For use outside, the rows are also written without names, with the names in a table of their
+    own, and the rows of records whose lists differ in length in a third.
+    """
+    licenses = read_table(spark, base, "license_records")
+    children = unpacked(distinct_records(licenses))
+    public, names = public_children(children)
+    out = output_dir("qualifiers", licenses)
+    write_runs(public, f"{out}/public")
+    write_runs(names, f"{out}/names")
+    public.filter(~F.col("aligned")).write.mode("overwrite").parquet(f"{out}/misaligned")
+    return children
 
 
 def public_children(children: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,20 +66,30 @@ def public_children(children: DataFrame) -> tuple[DataFrame, DataFrame]:
     return children.drop("qualifier_name"), children.select(*keys, "qualifier_name")
 
 
+def numbered(values: DataFrame, column: str, number: str) -> DataFrame:
+    """Number distinct values from 0 in ascending order, sorted and counted range by range."""
+    ranges = store_table(values.orderBy(column).withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(column)) - 1
+    return ranges.withColumn("_place", place).join(starts, "_range").select(column, (F.col("_start") + F.col("_place")).cast("long").alias(number))
+
+
 def lookup_bridge_tables(licenses: DataFrame) -> tuple[DataFrame, DataFrame]:
     cleaned = list_items(clean_whitespace(F.coalesce(F.col("Classifications"), F.lit("")))).value
     cells = licenses.select("run_id", "record_pos", cleaned.alias("cell")).filter(F.col("cell") != "")
     items = F.split(F.col("cell"), PACK_SEPARATOR, -1)
     firsts = F.transform(F.array_distinct(items), lambda e: F.struct(e.alias("classification"), (F.array_position(items, e) - 1).cast("int").alias("pos")))
     bridge = cells.select("run_id", "record_pos", F.inline(firsts))
-    lookup = bridge.select("classification").distinct()
-    lookup = lookup.withColumn("class_id", (F.row_number().over(Window.orderBy("classification")) - 1).cast("long"))
+    lookup = numbered(bridge.select("classification").distinct(), "classification", "class_id")
     return lookup, bridge.join(lookup, "classification").select("run_id", "record_pos", "classification", "class_id", "pos")
 
 
 def lookup_bridge(spark: SparkSession, base: str) -> DataFrame:
     """License-to-classification bridge with dense classification ids (lookup in ascending text order)."""
-    _, bridge = lookup_bridge_tables(distinct_records(read_table(spark, base, "license_records")))
+    licenses = read_table(spark, base, "license_records")
+    lookup, bridge = lookup_bridge_tables(distinct_records(licenses))
+    lookup.write.mode("overwrite").parquet(f"{output_dir('classifications', licenses)}/lookup")
     return bridge
 
 

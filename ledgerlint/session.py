@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ledgerlint") -> SparkSession:
@@ -65,6 +67,20 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def output_dir(name: str, source: DataFrame) -> str:
+    """The folder where a job keeps its outputs for a source table, the same on every call.
+
+    A rerun thus replaces what an earlier one wrote, and a stream finds its checkpoint. A table
+    is known by its folder and its oldest file, so that files may be added to it; a table that
+    was replaced gets outputs of its own.
+    """
+    spark = source.sparkSession
+    current = ensure_checkpoint_dir(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or current
+    oldest = source.select(F.min(F.struct("_metadata.file_modification_time", "_metadata.file_path")).cast("string")).first()[0]
+    return f"{root.rstrip('/')}/{name}-{hashlib.sha256((oldest or '').encode()).hexdigest()[:16]}"
+
+
 def store_table(df: DataFrame, name: str) -> DataFrame:
     """Compute a frame once, as Parquet in the shared folder, and read it back.
 

@@ -7,6 +7,9 @@ cells are ``''`` downstream, so nulls are replaced at the source.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,25 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def stored_runs(spark: SparkSession, path: str) -> set[str]:
+    """The runs that a table partitioned by run_id holds; none where there is no such table."""
+    files = spark.read.schema("run_id string").parquet(path).inputFiles()
+    return {unquote(part[7:]) for f in files for part in f.split("/") if part.startswith("run_id=")}
+
+
+def write_runs(df: DataFrame, path: str, emptied: Iterable[str] = ()) -> DataFrame:
+    """Write a table partitioned by run_id and return all that is stored there.
+
+    Runs that ``df`` holds replace what was stored of them. A run without rows leaves no trace
+    in ``df``; name it in ``emptied`` to replace its earlier rows by none. Other runs stay.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+    emptied = set(emptied)
+    for run in sorted(emptied & stored_runs(df.sparkSession, path)) if emptied else ():
+        df.drop("run_id").limit(0).write.mode("overwrite").parquet(f"{path}/run_id={run}")
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def data_columns(df: DataFrame) -> list[str]:
     """The record columns of a pull, in stored order, without run metadata."""
     return [c for c in df.columns if c not in RECORD_META]

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerlint.operators import drift, extract
 from ledgerlint.plans.cleaning_runs import contract_for
-from ledgerlint.session import scratch_dir
-from ledgerlint.sources.tables import single_file_glob, table_path
+from ledgerlint.session import output_dir
+from ledgerlint.sources.tables import read_table, single_file_glob, table_path, write_runs
 
 
 def evaluate_runs(landed: DataFrame, contract_columns: list[str]) -> DataFrame:
@@ -27,31 +27,19 @@ def evaluate_runs(landed: DataFrame, contract_columns: list[str]) -> DataFrame:
     return drift.run_verdicts(drift.page_facts(summary, decoded, contract_columns)).drop("alarms")
 
 
-def run_stream(spark: SparkSession, source: str, out: str, contract_columns: list[str]) -> None:
-    """Consume every available page file once (availableNow) and keep verdicts current."""
+def run_stream(spark: SparkSession, source: str, out: str, contract_columns: list[str], files_per_batch: int = 64) -> None:
+    """Take in all page files that have come since the last call with the same ``out``."""
     schema = spark.read.parquet(source).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     stream = stream.filter((F.col("source") == "evp") & (F.col("kind") == "results"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").partitionBy("run_id").parquet(f"{out}/landed")
-        touched = batch.select("run_id").distinct()
-        landed = batch.sparkSession.read.parquet(f"{out}/landed").join(touched, "run_id", "left_semi")
-        verdicts = evaluate_runs(landed, contract_columns)
-        session = batch.sparkSession
-        previous = session.conf.get("spark.sql.sources.partitionOverwriteMode")
-        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            verdicts.write.mode("overwrite").partitionBy("run_id").parquet(f"{out}/verdicts")
-        finally:
-            session.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        touched = [r.run_id for r in batch.select("run_id").distinct().collect()]
+        landed = batch.sparkSession.read.schema(schema).parquet(f"{out}/landed").filter(F.col("run_id").isin(touched))
+        write_runs(evaluate_runs(landed, contract_columns), f"{out}/verdicts")
 
-    query = (
-        stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    query = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
 
 
@@ -61,6 +49,6 @@ def current_alarms(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_drift_alarms(spark: SparkSession, base: str) -> DataFrame:
     """The current drift alarms of every vendor run after streaming all landed pages."""
-    out = scratch_dir(spark, "stream-drift-alarms")
+    out = output_dir("stream-drift-alarms", read_table(spark, base, "landed_pages"))
     run_stream(spark, single_file_glob(table_path(base, "landed_pages")), out, contract_for(spark, base, "vendor").source_names)
     return current_alarms(spark, out)
