@@ -37,15 +37,15 @@ def run_profile(df: DataFrame, columns: list[str], vocab: list[str], red: list[s
     )
     blank = blanks.select("run_id", F.lit("blank").alias("section"), "column", F.lit("").alias("value"), F.col("blank").alias("count"), F.lit(0).cast("long").alias("first"))
     red_set = set(red)
-    red_rows = blanks.filter(F.col("column").isin(*red) if red else F.lit(False)).select(
-        "run_id", F.lit("red").alias("section"), "column",
-        F.inline(F.array(
-            F.struct(F.lit("blank").alias("value"), F.col("blank").alias("count")),
-            F.struct(F.lit("filled").alias("value"), (F.col("rows") - F.col("blank")).cast("long").alias("count")),
-        )),
-    ).withColumn("first", F.lit(0).cast("long"))
+    first_of = lambda cell, is_blank: F.min(F.when((cell == "") == is_blank, F.col("record_pos")))
+    red_rows = (
+        long_cells(df, ["run_id", "record_pos"], red)
+        .groupBy("run_id", "column")
+        .agg(*[F.struct(F.lit(name).alias("value"), F.count_if((F.col("value") == "") == is_blank).alias("count"), first_of(F.col("value"), is_blank).alias("first")).alias(name) for name, is_blank in (("blank", True), ("filled", False))])
+        .select("run_id", F.lit("red").alias("section"), "column", F.inline(F.array("blank", "filled")))
+    )
     vocab_cols = [c for c in vocab if c not in red_set]
-    parts = [records, blank, red_rows]
+    parts = [records, blank, *([red_rows] if red else [])]
     if vocab_cols:
         values = (
             long_cells(df, ["run_id", "record_pos"], vocab_cols)

@@ -93,14 +93,22 @@ def cascade(vendors: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def confirmed(vendors: DataFrame, registry: DataFrame, threshold: float = names.NAME_MATCH_THRESHOLD) -> DataFrame:
-    """Accept a number hit only when names correspond; else the first corresponding name."""
+def number_hits(vendors: DataFrame, registry: DataFrame, threshold: float = names.NAME_MATCH_THRESHOLD) -> DataFrame:
+    """Vendors with the registry row of their number in ``hit_n``, and whether the names agree."""
     by_number = first_by(registry.filter(F.col("number") != ""), ["registry_run", "number"], ["company"], "hit_n")
     digits = F.col("license_number").rlike(DIGITS)
     v = vendors.withColumn("number_key", never_matching(F.col("license_number"), digits, F.col("run_id"), F.col("row_key")))
     v = v.join(by_number.withColumnRenamed("number", "number_key"), ["registry_run", "number_key"], "left")
     agree = names.corresponds(names.features(F.col("name")), names.features(F.col("hit_n.company")), threshold)
-    v = v.withColumn("_num_ok", F.col("hit_n").isNotNull() & agree).withColumn("_conflict", F.col("hit_n").isNotNull() & ~agree)
+    return v.withColumn("_num_ok", F.col("hit_n").isNotNull() & agree).withColumn("_conflict", F.col("hit_n").isNotNull() & ~agree)
+
+
+def confirmed(vendors: DataFrame, registry: DataFrame, threshold: float = names.NAME_MATCH_THRESHOLD) -> DataFrame:
+    """Accept a number hit only when names correspond; else the first corresponding name.
+
+    ``registry_pos`` is the position of the chosen row in the registry run.
+    """
+    v = number_hits(vendors, registry, threshold)
 
     # Name correspondence per registry run: distinct vendor names against distinct registry names.
     vnames = vendors.filter(F.col("name") != "").select("registry_run", "name").distinct()
@@ -115,7 +123,10 @@ def confirmed(vendors: DataFrame, registry: DataFrame, threshold: float = names.
     v = v.join(best, ["registry_run", "name"], "left")
     status = F.when(F.col("_num_ok"), F.lit(CONFIRMED_BY_LICENSE)).when(F.col("hit_m").isNotNull(), F.lit(MATCHED_BY_NAME)).otherwise(F.lit(UNRESOLVED))
     license_out = F.when(F.col("_num_ok"), F.col("number_key")).when(F.col("hit_m").isNotNull(), F.col("hit_m.number")).otherwise(F.lit(""))
-    return v.select(*vendors.columns, status.alias("status"), license_out.alias("confirmed_license"), F.col("_conflict").alias("number_conflict"))
+    chosen = F.when(F.col("_num_ok"), F.col("hit_n.record_pos")).otherwise(F.col("hit_m.record_pos"))
+    return v.select(
+        *vendors.columns, status.alias("status"), license_out.alias("confirmed_license"), F.col("_conflict").alias("number_conflict"), chosen.alias("registry_pos")
+    )
 
 
 def pairs_per_run(vnames: DataFrame, rnames: DataFrame, threshold: float) -> DataFrame:

@@ -176,6 +176,27 @@ def rule_counts(spark: SparkSession, base: str) -> DataFrame:
     return count_rules(annotated)
 
 
+def correction_trend(annotated: DataFrame) -> DataFrame:
+    """Corrections per run, column and rule, as a share of the run's records and its change.
+
+    Each kind of correction that occurs at all has a row in every run. The kinds are few: the
+    rules of the contract's columns.
+    """
+    counts = store_table(cleaning.correction_rows(annotated, ["run_id"]).groupBy("run_id", "column", "rule").agg(F.count("*").alias("count")), "correction-counts")
+    kinds = [F.struct(F.lit(k.column).alias("column"), F.lit(k.rule).alias("rule")) for k in counts.select("column", "rule").distinct().collect()]
+    kinds = F.array(*kinds) if kinds else F.array().cast("array<struct<column:string,rule:string>>")
+    runs = annotated.groupBy("run_id").agg(F.count("*").alias("records"))
+    rows = runs.select("run_id", "records", F.inline(kinds)).join(counts, ["run_id", "column", "rule"], "left").na.fill(0, ["count"])
+    before = F.lag("rate").over(Window.partitionBy("column", "rule").orderBy("run_id"))
+    return rows.withColumn("rate", F.col("count") / F.col("records")).select("run_id", "column", "rule", "count", "rate", (F.col("rate") - before).alias("rate_change"))
+
+
+def correction_volume_trend(spark: SparkSession, base: str) -> DataFrame:
+    """How the volume of each kind of correction changes from vendor run to vendor run."""
+    annotated, _ = annotated_vendors(spark, base, with_dedup=False)
+    return correction_trend(annotated)
+
+
 def split_sensitive(spark: SparkSession, base: str) -> DataFrame:
     """The personal-data side of the cleaned vendor survivors; the public side is written beside it."""
     annotated, contract = annotated_vendors(spark, base)

@@ -27,19 +27,19 @@ def vendor_keys(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("run_id", "record_pos", "row_key", _ws("Name").alias("name"), _ws("GeneralContractorLicenseNumber").alias("license_number"))
 
 
-def _registry(spark: SparkSession, base: str) -> DataFrame:
+def registry_of(spark: SparkSession, base: str) -> DataFrame:
     return resolve.registry_rows(distinct_records(read_table(spark, base, "license_records")))
 
 
-def _as_of(spark: SparkSession, base: str, vendors: DataFrame) -> DataFrame:
+def as_of(spark: SparkSession, base: str, vendors: DataFrame) -> DataFrame:
     lic_runs = read_table(spark, base, "license_records").select("run_id").distinct()
     mapping = resolve.registry_as_of(vendors.select("run_id").distinct(), lic_runs)
     return vendors.join(mapping, "run_id")
 
 
 def cascade_all(spark: SparkSession, base: str) -> DataFrame:
-    vendors = _as_of(spark, base, vendor_keys(spark, base))
-    return resolve.cascade(vendors, _registry(spark, base))
+    vendors = as_of(spark, base, vendor_keys(spark, base))
+    return resolve.cascade(vendors, registry_of(spark, base))
 
 
 def resolve_cascade(spark: SparkSession, base: str) -> DataFrame:
@@ -115,8 +115,8 @@ def name_match(spark: SparkSession, base: str) -> DataFrame:
 
 
 def confirmed_all(spark: SparkSession, base: str) -> DataFrame:
-    vendors = _as_of(spark, base, vendor_keys(spark, base))
-    return resolve.confirmed(vendors, _registry(spark, base))
+    vendors = as_of(spark, base, vendor_keys(spark, base))
+    return resolve.confirmed(vendors, registry_of(spark, base))
 
 
 def resolve_confirmed(spark: SparkSession, base: str) -> DataFrame:
@@ -124,14 +124,16 @@ def resolve_confirmed(spark: SparkSession, base: str) -> DataFrame:
     return confirmed_all(spark, base).select("run_id", "row_key", "status", "confirmed_license", "number_conflict")
 
 
-def retrofit_rows(conf: DataFrame) -> DataFrame:
+def retrofit_rule() -> F.Column:
+    """Why a vendor's license is rewritten; null where it stays."""
     changed = (F.col("confirmed_license") != "") & (F.col("confirmed_license") != F.col("license_number"))
-    rule = (
-        F.when(F.col("license_number") == "", F.lit("reconcile-fill"))
-        .when(F.col("number_conflict"), F.lit("reconcile-wrong-company"))
-        .otherwise(F.lit("reconcile-overwrite"))
-    )
-    return conf.filter(changed).select("run_id", "row_key", F.col("license_number").alias("before"), F.col("confirmed_license").alias("after"), rule.alias("rule"))
+    why = F.when(F.col("license_number") == "", "reconcile-fill").when(F.col("number_conflict"), "reconcile-wrong-company").otherwise("reconcile-overwrite")
+    return F.when(changed, why)
+
+
+def retrofit_rows(conf: DataFrame) -> DataFrame:
+    rows = conf.select("run_id", "row_key", F.col("license_number").alias("before"), F.col("confirmed_license").alias("after"), retrofit_rule().alias("rule"))
+    return rows.filter(F.col("rule").isNotNull())
 
 
 def retrofit_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -140,19 +142,15 @@ def retrofit_keys(spark: SparkSession, base: str) -> DataFrame:
 
 
 def metrics_of(conf: DataFrame) -> DataFrame:
-    fixes = retrofit_rows(conf)
-    base_counts = conf.groupBy("run_id").agg(
+    m = conf.withColumn("rule", retrofit_rule()).groupBy("run_id").agg(
         F.count("*").alias("vendors"),
         F.count_if(F.col("status") == resolve.CONFIRMED_BY_LICENSE).alias("confirmed"),
         F.count_if(F.col("status") == resolve.MATCHED_BY_NAME).alias("by_name"),
         F.count_if(F.col("status") == resolve.UNRESOLVED).alias("unresolved"),
-    )
-    fix_counts = fixes.groupBy("run_id").agg(
         F.count_if(F.col("rule") == "reconcile-fill").alias("fills"),
         F.count_if(F.col("rule") == "reconcile-overwrite").alias("overwrites"),
         F.count_if(F.col("rule") == "reconcile-wrong-company").alias("wrong_company"),
     )
-    m = base_counts.join(fix_counts, "run_id", "left").na.fill(0, ["fills", "overwrites", "wrong_company"])
     m = m.withColumn("match_rate", (F.col("confirmed") + F.col("by_name")) / F.col("vendors"))
     w = Window.orderBy("run_id")
     return m.withColumn("rate_change", F.col("match_rate") - F.lag("match_rate").over(w)).select(
@@ -172,8 +170,8 @@ def orphans_of(vendors: DataFrame, registry: DataFrame) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, base: str) -> DataFrame:
     """Vendor license references that the registry current at the run does not hold."""
-    vendors = _as_of(spark, base, vendor_keys(spark, base))
-    return orphans_of(vendors, _registry(spark, base))
+    vendors = as_of(spark, base, vendor_keys(spark, base))
+    return orphans_of(vendors, registry_of(spark, base))
 
 
 def _baselines(spark: SparkSession, base: str, table: str) -> list[tuple[str, str, int]]:
@@ -238,8 +236,8 @@ def _gate_inputs(spark: SparkSession, base: str):
     annotated = annotated.checkpoint(eager=True)
     report = cleaning_runs.run_report(annotated)
     limits = limits_of(cleaning_runs.count_rules(annotated), _baselines(spark, base, "vendor"), annotated)
-    vendors = _as_of(spark, base, vendor_keys(spark, base))
-    registry = _registry(spark, base)
+    vendors = as_of(spark, base, vendor_keys(spark, base))
+    registry = registry_of(spark, base)
     conf = resolve.confirmed(vendors, registry).checkpoint(eager=True)
     return annotated, contract, report, limits, conf, registry
 

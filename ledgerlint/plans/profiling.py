@@ -106,13 +106,25 @@ def top_places(spark: SparkSession, base: str) -> DataFrame:
     return counts.withColumn("rank", F.rank().over(w).cast("int")).filter(F.col("rank") <= 10).select("run_id", "column", "value", F.col("count").cast("long"), "rank")
 
 
+def certification_status_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Certified, not certified and not evaluated vendors per run and program."""
+    annotated, _ = cleaning_runs.annotated_vendors(spark, base)
+    cells = profile.long_cells(annotated.filter(F.col("_survivor")), ["run_id"], ["HUB", "NCSBE"]).withColumn("value", F.coalesce("value", F.lit("")))
+    known = {"certified": "Certified", "not_certified": "Not Certified", "missing": ""}
+    return cells.groupBy("run_id", F.col("column").alias("program")).agg(
+        F.count("*").alias("vendors"),
+        *[F.count_if(F.col("value") == value).alias(name) for name, value in known.items()],
+        F.count_if(~F.col("value").isin(*known.values())).alias("other"),
+    )
+
+
 def approx_distinct_profile(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct non-blank raw values and exact filled counts per run and column.
 
     HyperLogLog++ sketches (2% relative standard error) are built per (run, column) and
     merge on the map side, so only sketches are shuffled, never the values.
     """
-    df = distinct_records(read_table(spark, base, "vendor_records"))
+    df = read_table(spark, base, "vendor_records")
     cols = data_columns(df)
     long = profile.long_cells(df, ["run_id"], cols, lambda c: F.col(c)).filter(F.col("value").isNotNull() & (F.col("value") != ""))
     return long.groupBy("run_id", "column").agg(
