@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.llm.shingles import mix, overlap, shingle_set
@@ -228,19 +228,15 @@ def _texts_of(reps: DataFrame, docs: DataFrame) -> DataFrame:
     A bitmap of fixed size marks the hashes of the wanted ids. It lets some other documents
     through, more of them the fuller it is; the joins that follow drop those.
     """
-    place = F.pmod(F.xxhash64("rep"), F.lit(FILTER_BITS))
-    words = reps.select(F.floor(place / 64).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int")).alias("bit"))
-    words = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()  # at most FILTER_BITS / 64 rows
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    sent = docs.sparkSession.sparkContext.broadcast(bits)
-
-    @F.pandas_udf("boolean")
-    def wanted(places: pd.Series) -> pd.Series:
-        at = places.fillna(0).to_numpy(np.int64)
-        return pd.Series((sent.value[at >> 6] >> (at & 63)) & 1 == 1)
-
-    return docs.filter(wanted(F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))))
+
+    def place(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+
+    word, bit = F.floor(place("rep") / 64).alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), (place("rep") % 64).cast("int"))
+    words = reps.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    # The bitmap has at most FILTER_BITS / 64 rows, whatever the size of the tables.
+    marked = docs.withColumn("_word", F.floor(place("doc_id") / 64)).join(F.broadcast(words), "_word")
+    return marked.filter(F.getbit("_bits", (place("doc_id") % 64).cast("int")) == 1).select(*docs.columns)
 
 
 def _links(members: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
