@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ _GROUP = 60_000
 LIKELY_SLOTS = 120
 BLOCK = 256
 FILTER_BITS = 1 << 25
+_LIKELY = pa.schema({"task": pa.int64(), "rep": pa.int64(), "set_low": pa.int64(), "partners": pa.list_(pa.int64())})
 
 
 def signatures(sets: list[np.ndarray], slots: int) -> np.ndarray:
@@ -153,34 +155,39 @@ def _open_members(shared: DataFrame, links: DataFrame) -> DataFrame:
     return store_table(labelled.join(split, "band"), "open")
 
 
-def _likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Members of two blocks, each with the partners that its signature allows a link with.
 
     Only pairs across components count, and each only in the first band that both share.
+    Blocks are unpacked one pair at a time, so memory does not grow with the batch.
     """
     for batch in batches:
-        rows = []
-        for task, band, left, right in zip(batch["task"], batch["band"], batch["left"], batch["right"]):
-            marks, keys, component = _columns(right)
-            for member, own_marks, own_keys, own_component in zip(left, *_columns(left)):
+        found = []
+        for task, band, left, right in zip(*map(batch.column, ("task", "band", "left", "right"))):
+            reps, set_lows, components, marks, keys = _columns(right.values)
+            rows = []
+            for rep, set_low, component, own_marks, own_keys in zip(*_columns(left.values)):
                 shared = keys == own_keys
-                fits = (shared.argmax(axis=1) == np.flatnonzero(own_keys == _key(band))[0]) & (component != own_component)
+                fits = (shared.argmax(axis=1) == np.flatnonzero(own_keys == _key(band.as_py()))[0]) & (components != component)
                 fits[fits] = (marks[fits] == own_marks).sum(axis=1) >= LIKELY_SLOTS
-                partners = [right[i]["rep"] for i in np.flatnonzero(fits)]
-                if partners:
-                    rows.append((task, member["rep"], member["set_low"], partners))
-                    rows += [(task, right[i]["rep"], right[i]["set_low"], []) for i in np.flatnonzero(fits)]
-        out = pd.DataFrame(rows, columns=["task", "rep", "set_low", "partners"])
-        yield out[(out["partners"].str.len() > 0) | ~out.duplicated(["task", "rep"])]
+                if fits.any():
+                    rows.append((task.as_py(), rep, set_low, reps[fits]))
+                    rows += [(task.as_py(), r, low, []) for r, low in zip(reps[fits], set_lows[fits])]
+            out = pd.DataFrame(rows, columns=_LIKELY.names)
+            found.append(out[(out["partners"].str.len() > 0) | ~out.duplicated(["task", "rep"])])
+        if found:
+            yield pa.RecordBatch.from_pandas(pd.concat(found), _LIKELY, preserve_index=False)
 
 
 def _key(band: int) -> int:
     return band & 0x7FFFFFFF
 
 
-def _columns(members: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    marks = np.frombuffer(b"".join(m["marks"] for m in members), np.uint8).reshape(len(members), -1)
-    return marks, np.array([m["keys"] for m in members]), np.array([m["component"] for m in members])
+def _columns(members: pa.StructArray) -> tuple[np.ndarray, ...]:
+    """Ids, set hashes, components, signature marks and band keys, one row for each member."""
+    numbers = [members.field(name).to_numpy() for name in ("rep", "set_low", "component")]
+    marks = np.frombuffer(b"".join(members.field("marks").to_pylist()), np.uint8).reshape(len(members), BANDS * ROWS)
+    return *numbers, marks, members.field("keys").flatten().to_numpy().reshape(len(members), BANDS)
 
 
 def _confirm_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -215,7 +222,7 @@ def _across(apart: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
     first, second = F.least("block", "other"), F.greatest("block", "other")
     side = both.withColumn("task", F.xxhash64("band", first, second)).groupBy("task", "band")
     left, right = (F.collect_list(F.when(place, F.col("member"))) for place in (F.col("block") <= F.col("other"), F.col("block") >= F.col("other")))
-    likely = side.agg(left.alias("left"), right.alias("right")).mapInPandas(_likely, "task long, rep long, set_low long, partners array<long>")
+    likely = side.agg(left.alias("left"), right.alias("right")).mapInArrow(_likely, "task long, rep long, set_low long, partners array<long>")
     likely = store_table(likely, "likely")
     told = likely.join(texts.withColumnRenamed("doc_id", "rep"), "rep")
     grouped = told.groupBy("task").agg(F.collect_list(F.struct("rep", "set_low", "partners", "text")).alias("members"))
