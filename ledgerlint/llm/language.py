@@ -159,7 +159,7 @@ def identify(model: LanguageModel, text: Column | str) -> Column:
     return predicted(text)
 
 
-def _held_out() -> Column:
+def held_out() -> Column:
     """One document in five, by a checksum of its id, is never learned from."""
     checksum = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
     return checksum % 5 == 0
@@ -171,7 +171,7 @@ def accepted_documents(docs: DataFrame) -> DataFrame:
     All columns are returned. Texts that are null or have no letter go as well. When no row
     has a language, there is nothing to judge by, and all documents stay.
     """
-    model = train(docs.filter(~_held_out()))
+    model = train(docs.filter(~held_out()))
     return docs.filter(identify(model, "text")["accepted"]) if model.languages else docs
 
 
@@ -181,7 +181,7 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     ``lang_pred`` is ``und`` with score 0 for texts that are null or have no letter.
     """
     docs = read_table(spark, base, "documents")
-    model = train(docs.filter(~_held_out()))
+    model = train(docs.filter(~held_out()))
     found = identify(model, "text")
-    out = docs.select("doc_id", _held_out().alias("held_out"), found.alias("found"))
+    out = docs.select("doc_id", held_out().alias("held_out"), found.alias("found"))
     return out.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.accepted")
