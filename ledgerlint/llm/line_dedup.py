@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlint.llm.rows import row_hash
 from ledgerlint.session import store_table
 from ledgerlint.sources.tables import read_table
 
@@ -228,7 +229,7 @@ def drop_common_lines(docs: DataFrame, references: DataFrame | None = None, min_
                 })
 
     # A row is known by a hash of its columns and one of its text, so ids may repeat or be null.
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text", F.xxhash64(*docs.columns).alias("_id"), F.xxhash64("text", F.lit(1)).alias("_text"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text", row_hash(docs).alias("_id"), F.xxhash64("text", F.lit(1)).alias("_text"))
     found = rows.select("text", "_id", "_text").mapInPandas(hits, "_id long, _text long, line int, high long, low long")
     dropped = found.join(common, _KEY).groupBy("_id", "_text").agg(F.collect_set("line").alias("drop"))
 

@@ -202,26 +202,24 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def byte_encoder(path: str):
     """An encoder for a byte-level BPE file of the ``tokenizers`` library, with the same ids.
 
-    ``tiktoken`` encodes several times faster. Special tokens in a text are ordinary text.
+    ``tiktoken`` encodes several times faster. A special token written in a text gets its own id.
     """
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        content = json.load(file)
     # The file writes bytes as printable characters: those that are not printable are moved up.
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
     moved = [b for b in range(256) if b not in set(plain)]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(moved)}
-    special = {token for token in vocabulary if token.startswith("<|") and token.endswith("|>")}
-    ranks = {bytes(byte_of[c] for c in token): rank for token, rank in vocabulary.items() if token not in special}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): rank for token, rank in content["model"]["vocab"].items() if token not in special}
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-    return tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
 @lru_cache(2)
 def _slow_encoder(path: str):
     """The file as the ``tokenizers`` library reads it, for texts that ``tiktoken`` cannot take."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
@@ -234,7 +232,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     def encode(text: str) -> list[int]:
         if len(text) > _LONG_BLANK and re.search(rf"\s{{{_LONG_BLANK}}}", text):
             return _slow_encoder(tokenizer).encode(text, add_special_tokens=False).ids
-        return byte_encoder(tokenizer).encode_ordinary(text)
+        return byte_encoder(tokenizer).encode(text, allowed_special="all")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

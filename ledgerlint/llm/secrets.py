@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlint.llm.rows import row_hash
 from ledgerlint.session import store_table
 from ledgerlint.sources.tables import read_table
 
@@ -103,7 +104,7 @@ def labelled_tokens(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataF
     ordinary. Documents are picked by a hash of their row.
     """
     share = min(1.0, documents / max(1, docs.count()))
-    picked = docs.filter(F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 30)) < share * (1 << 30)).select("text")
+    picked = docs.filter(F.pmod(row_hash(docs), F.lit(1 << 30)) < share * (1 << 30)).select("text")
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -69,11 +69,11 @@ class SortedLists:
 def scaled_vectors(table: DataFrame, scale: int = 256) -> DataFrame:
     """Vectors (``vec_id``, ``embedding``) as integers floor(scale * x), in ``vector``.
 
-    Vectors that are null or empty or hold a null or non-finite component are left out, as are
-    rows without an id. Of rows that repeat an id, the smallest vector counts.
+    Vectors that are null or hold a null or non-finite component are left out, as are
+    rows without an id. An empty vector scores 0 with all others. Of rows that repeat an id, the smallest vector counts.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    usable = table.filter(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite)
+    usable = table.filter(F.col("vec_id").isNotNull() & finite)
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
     return usable.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector")).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
@@ -103,7 +103,7 @@ def best_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     def search(mine: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         rows = []
         if len(mine) and len(asked):
-            width = max(max(map(len, mine["vector"])), max(map(len, asked["vector"])))
+            width = max(1, *map(len, mine["vector"]), *map(len, asked["vector"]))
             lists = SortedLists(mine["vec_id"].to_numpy(), _matrix(mine["vector"], width))
             for query_id, query in zip(asked["vec_id"], _matrix(asked["vector"], width)):
                 rows += [(query_id, v, s) for v, s in zip(*lists.best(query, k, query_id))]
