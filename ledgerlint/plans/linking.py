@@ -21,10 +21,18 @@ def _ws(c: str):
     return clean_whitespace(F.coalesce(F.col(c), F.lit("")))
 
 
+def vendor_keys_of(records: DataFrame) -> DataFrame:
+    """Every vendor row with row_key, cleaned name and general license."""
+    return keyed(records).select("run_id", "record_pos", "row_key", _ws("Name").alias("name"), _ws("GeneralContractorLicenseNumber").alias("license_number"))
+
+
 def vendor_keys(spark: SparkSession, base: str) -> DataFrame:
-    """Every vendor row of every run with row_key, cleaned name and general license."""
-    rows = keyed(read_table(spark, base, "vendor_records"))
-    return rows.select("run_id", "record_pos", "row_key", _ws("Name").alias("name"), _ws("GeneralContractorLicenseNumber").alias("license_number"))
+    return vendor_keys_of(read_table(spark, base, "vendor_records"))
+
+
+def registry_of_run(licenses: DataFrame, run: str) -> DataFrame:
+    """The registry rows of one run."""
+    return resolve.registry_rows(distinct_records(licenses.filter(F.col("run_id") == run)))
 
 
 def registry_of(spark: SparkSession, base: str) -> DataFrame:
@@ -231,6 +239,12 @@ def gate(report: DataFrame, conf: DataFrame, limits: DataFrame, registry: DataFr
     return j.select("run_id", F.when(F.size(reasons) == 0, F.lit("PROMOTE")).otherwise(F.lit("HALT")).alias("decision"), reasons.alias("reasons"))
 
 
+def decide(spark: SparkSession, base: str, annotated: DataFrame, conf: DataFrame, registry: DataFrame) -> DataFrame:
+    """The gate's decision on the runs of a cleaned frame, which may be some of all runs."""
+    limits = limits_of(cleaning_runs.count_rules(annotated), _baselines(spark, base, "vendor"), annotated)
+    return gate(cleaning_runs.run_report(annotated), conf, limits, registry)
+
+
 def _gate_inputs(spark: SparkSession, base: str):
     annotated, contract = cleaning_runs.annotated_vendors(spark, base)
     annotated = annotated.checkpoint(eager=True)
