@@ -6,10 +6,11 @@ suffix tokens) is equal, or the Jaccard score of their core token sets (suffixes
 and single characters removed) reaches a threshold.
 
 Pairs are found with equi-joins only. Squashed forms join directly. For the Jaccard part
-every name keeps a prefix of its core tokens ordered rarest first; two sets with Jaccard
-at least t must share a token within those prefixes (prefix filtering), so joining on
-prefix tokens yields every qualifying pair and skips the common tokens that would make
-the join quadratic. Candidates are then scored exactly.
+names with the same core tokens are one set, and sets are indexed by what two of them must
+share. Two sets of given sizes need a certain overlap to reach the threshold, so the first
+tokens that they have in common, counted from the rarest, stand near the start of both. Each
+set is stored under the pairs of tokens at its start, once for each size of a possible partner.
+Names made of common words thus meet only where two such words coincide at the right place.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ MARKER_TOKENS = ("dba", "aka")
 
 TOKEN = r"[\p{L}\p{N}]+"
 NAME_MATCH_THRESHOLD = 0.6
+#: Sets are indexed by pairs of tokens if both together have at most so many.
+PAIRED_TOKENS = 24
 
 
 def tokens(name: Column) -> Column:
@@ -61,20 +64,43 @@ def corresponds(fa: Column, fb: Column, threshold: float = NAME_MATCH_THRESHOLD)
     return F.coalesce(score(fa, fb) >= threshold, F.lit(False))
 
 
-def _prefix_length(size: Column, threshold: float) -> Column:
-    return size - F.ceil(size * F.lit(threshold)) + 1
+def _keys(size: Column, other: Column, tokens: Column, threshold: float) -> Column:
+    """What a set of rarest-first tokens shares with any set of another size that is alike.
 
+    If two sets have ``need`` tokens in common, the first two of these are among the first
+    ``size - need + 2`` of either. Large sets have too many pairs and use single tokens.
+    """
+    need = F.ceil((size + other) * F.lit(threshold / (1 + threshold)) - 1e-9)
+    paired = (need > 1) & (size + other <= PAIRED_TOKENS)
+    start = F.slice(tokens, 1, (size - need + F.when(paired, 2).otherwise(1)).cast("int"))
+    pairs = F.flatten(F.transform(start, lambda t, i: F.transform(F.slice(start, i + 2, F.size(start)), lambda u: F.concat(t, F.lit(" "), u))))
+    return F.when(paired, pairs).otherwise(start)
+
+
+def _indexed(sets: DataFrame, threshold: float, side: str) -> DataFrame:
+    """Each set under all its keys; ``left`` and ``right`` are the sizes of the two partners."""
+    sizes = F.sequence(F.ceil(F.col("size") * threshold - 1e-9), F.floor(F.col("size") / threshold + 1e-9))
+    rows = sets.select("core", "size", "tokens", F.explode(sizes.cast("array<int>")).alias("other"))
+    left, right = ("size", "other") if side == "left" else ("other", "size")
+    keyed = F.explode(_keys(F.col("size"), F.col("other"), F.col("tokens"), threshold)).alias("key")
+    return rows.select(F.col("core").alias(f"{side}_core"), F.col(left).alias("left"), F.col(right).alias("right"), keyed)
+
+
+def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (``left_core``, ``right_core``, ``score``) of distinct token sets that are alike.
 
-def _ranked_prefixes(names: DataFrame, freq: DataFrame, threshold: float) -> DataFrame:
-    """(name, size, prefix token) with the rarest tokens of each core set first."""
-    exploded = names.select("name", F.explode("f.core").alias("token"), F.size("f.core").alias("size"))
-    ranked = exploded.join(freq, "token").groupBy("name", "size").agg(
-        F.array_sort(F.collect_list(F.struct("df", "token"))).alias("ordered")
-    )
-    return ranked.select(
-        "name", "size",
-        F.explode(F.slice(F.transform("ordered", lambda s: s["token"]), 1, _prefix_length(F.col("size"), threshold).cast("int"))).alias("token"),
-    )
+    Both inputs have a column ``core`` of distinct sorted token arrays without empty ones.
+    """
+    frequency = left.unionAll(right).select(F.explode("core").alias("token")).groupBy("token").agg(F.count("*").alias("uses"))
+
+    def ordered(sets: DataFrame) -> DataFrame:
+        tokens = sets.select("core", F.explode("core").alias("token")).join(frequency, "token")
+        rows = tokens.groupBy("core").agg(F.array_sort(F.collect_list(F.struct("uses", "token")))["token"].alias("tokens"))
+        return rows.withColumn("size", F.size("core"))
+
+    both = _indexed(ordered(left), threshold, "left").join(_indexed(ordered(right), threshold, "right"), ["left", "right", "key"])
+    scored = both.select("left_core", "right_core").distinct().withColumn("score", jaccard(F.col("left_core"), F.col("right_core")))
+    return scored.filter(F.col("score") >= threshold)
 
 
 def similar_pairs(left: DataFrame, right: DataFrame | None, threshold: float, with_squash: bool = True) -> DataFrame:
@@ -82,28 +108,18 @@ def similar_pairs(left: DataFrame, right: DataFrame | None, threshold: float, wi
 
     ``left`` and ``right`` hold one column ``name`` of distinct names. With ``right`` None
     the left names are paired with each other (unordered, left_name < right_name).
-    The per-name token lists grouped here are bounded by the name's own length.
     """
-    self_join = right is None
-    lf = left.select("name").distinct().select("name", features(F.col("name")).alias("f"))
-    rf = lf if self_join else right.select("name").distinct().select("name", features(F.col("name")).alias("f"))
-    both = lf.select(F.explode("f.core").alias("token")) if self_join else lf.select(F.explode("f.core").alias("token")).unionAll(rf.select(F.explode("f.core").alias("token")))
-    freq = both.groupBy("token").agg(F.count("*").alias("df"))
-    lp = _ranked_prefixes(lf, freq, threshold).withColumnRenamed("name", "a").withColumnRenamed("size", "sa")
-    rp = _ranked_prefixes(rf, freq, threshold).withColumnRenamed("name", "b").withColumnRenamed("size", "sb")
-    cand = lp.join(rp, "token").filter(
-        (F.col("sb") >= F.floor(F.col("sa") * threshold)) & (F.col("sa") >= F.floor(F.col("sb") * threshold))
-    ).select("a", "b")
+
+    def named(names: DataFrame, side: str) -> DataFrame:
+        found = features(F.col("name"))
+        return names.select("name").distinct().select(F.col("name").alias(f"{side}_name"), F.array_sort(found["core"]).alias(f"{side}_core"), found["squash"].alias("squash"))
+
+    mine, theirs = named(left, "left"), named(left if right is None else right, "right")
+    sets = [side.select(F.col(core).alias("core")).filter(F.size(core) > 0).distinct() for side, core in ((mine, "left_core"), (theirs, "right_core"))]
+    pairs = similar_sets(*sets, threshold).join(mine.drop("squash"), "left_core").join(theirs.drop("squash"), "right_core").select("left_name", "right_name", "score")
     if with_squash:
-        ls = lf.select(F.col("name").alias("a"), F.explode("f.squash").alias("s"))
-        rs = rf.select(F.col("name").alias("b"), F.explode("f.squash").alias("s"))
-        cand = cand.unionAll(ls.join(rs, "s").select("a", "b"))
-    if self_join:
-        cand = cand.filter(F.col("a") < F.col("b"))
-    cand = cand.distinct()
-    scored = (
-        cand.join(lf.select(F.col("name").alias("a"), F.col("f").alias("fa")), "a")
-        .join(rf.select(F.col("name").alias("b"), F.col("f").alias("fb")), "b")
-    )
-    sc = score(F.col("fa"), F.col("fb")) if with_squash else jaccard(F.col("fa.core"), F.col("fb.core"))
-    return scored.select(F.col("a").alias("left_name"), F.col("b").alias("right_name"), sc.alias("score")).filter(F.col("score") >= threshold)
+        equal = mine.select("left_name", F.explode("squash").alias("squash")).join(theirs.select("right_name", F.explode("squash").alias("squash")), "squash")
+        pairs = pairs.unionAll(equal.select("left_name", "right_name", F.lit(1.0).alias("score")))
+    if right is None:
+        pairs = pairs.filter(F.col("left_name") < F.col("right_name"))
+    return pairs.groupBy("left_name", "right_name").agg(F.max("score").alias("score"))
