@@ -7,7 +7,7 @@ the logs, counts and published tables off that frame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlint.contract import TableContract, load_contract
@@ -18,6 +18,7 @@ from ledgerlint.sources.csv_text import read_csv_text, write_csv_text
 from ledgerlint.sources.tables import RECORD_META, read_table, table_path, write_runs
 
 RUN_IDS = ["run_id", "row_key"]
+META = ["run_id", "record_pos", "ordinal", "row_key", "run_rows"]
 
 
 class ConservationError(RuntimeError):
@@ -33,30 +34,43 @@ def keyed_records(spark: SparkSession, base: str, table: str) -> DataFrame:
     return keyed(read_table(spark, base, table))
 
 
-def annotated_run(records: DataFrame, contract: TableContract, with_dedup: bool = True) -> DataFrame:
-    """Check the shape, key and clean every run of a record table, marking dedup survivors.
+def cleaned_run(records: DataFrame, contract: TableContract) -> DataFrame:
+    """Check the shape, key and clean every run of a record table; nothing is stored.
 
-    The cleaned frame is stored once, so that each cell is cleaned a single time however many
-    logs, counts and tables are read off it.
+    Read it once: each further result that is read off it cleans all cells again.
     """
     contract.check_columns(records.columns, allowed_extra=RECORD_META)
     rows = keyed(records)
-    meta = ["run_id", "record_pos", "ordinal", "row_key", "run_rows"]
-    annotated = store_table(cleaning.annotate(rows, contract, keep=meta), "cleaned")
-    return dedup.mark_survivors(annotated, contract.dedup_key) if with_dedup else annotated
+    return cleaning.annotate(rows, contract, keep=META)
 
 
-def annotated_table(spark: SparkSession, base: str, table: str, contract_name: str, with_dedup: bool = True) -> tuple[DataFrame, TableContract]:
-    contract = contract_for(spark, base, contract_name)
-    return annotated_run(read_table(spark, base, table), contract, with_dedup), contract
+def annotated_run(records: DataFrame, contract: TableContract, with_dedup: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """A cleaned table, stored so that several results can be read off it, with survivors marked.
 
+    ``columns`` names the cleaned and audit columns that are needed besides the keys; the others
+    are not stored. By default all are.
+    """
+    annotated = cleaned_run(records, contract)
+    if columns is not None:
+        wanted = {*META, *columns, *(contract.dedup_key if with_dedup else ()), cleaning.FILL}
+        annotated = annotated.select(*[c for c in annotated.columns if c in wanted])
+    annotated = store_table(annotated, "cleaned")
+    return dedup.mark_survivors(annotated, contract.dedup_key) if with_dedup else annotated
 
-def annotated_vendors(spark: SparkSession, base: str, with_dedup: bool = True) -> tuple[DataFrame, TableContract]:
-    return annotated_table(spark, base, "vendor_records", "vendor", with_dedup)
+
+def annotated_vendors(spark: SparkSession, base: str, with_dedup: bool = True, columns: list[str] | None = None) -> tuple[DataFrame, TableContract]:
+    contract = contract_for(spark, base, "vendor")
+    return annotated_run(read_table(spark, base, "vendor_records"), contract, with_dedup, columns), contract
 
 
 def annotated_licenses(spark: SparkSession, base: str) -> tuple[DataFrame, TableContract]:
-    return annotated_table(spark, base, "license_records", "license")
+    contract = contract_for(spark, base, "license")
+    return annotated_run(read_table(spark, base, "license_records"), contract), contract
+
+
+def cleaned_vendors(spark: SparkSession, base: str) -> DataFrame:
+    """All cleaned vendor rows, for a single result."""
+    return cleaned_run(read_table(spark, base, "vendor_records"), contract_for(spark, base, "vendor"))
 
 
 # ---------------------------------------------------------------- views of the annotated frame
@@ -84,9 +98,11 @@ def run_report(annotated: DataFrame) -> DataFrame:
 
 def count_rules(annotated: DataFrame) -> DataFrame:
     """Corrections and violations per (run, kind, column, rule), ranked within (run, kind)."""
-    corrections = cleaning.correction_rows(annotated, ["run_id"]).select("run_id", F.lit("correction").alias("kind"), "column", "rule")
-    violations = cleaning.violation_rows(annotated, ["run_id"]).select("run_id", F.lit("violation").alias("kind"), "column", "rule")
-    events = corrections.unionByName(violations)
+
+    def events_of(kind: str, events: str) -> Column:
+        return F.transform(events, lambda e: F.struct(F.lit(kind).alias("kind"), e["column"].alias("column"), e["rule"].alias("rule")))
+
+    events = annotated.select("run_id", F.inline(F.concat(events_of("correction", cleaning.CORRECTIONS), events_of("violation", cleaning.VIOLATIONS))))
     counts = events.groupBy("run_id", "kind", "column", "rule").agg(F.count("*").alias("count"))
     w = Window.partitionBy("run_id", "kind").orderBy(F.desc("count"))
     return counts.withColumn("rank", F.rank().over(w).cast("int"))
@@ -146,19 +162,17 @@ def row_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def correction_log(spark: SparkSession, base: str) -> DataFrame:
     """Every changed cleaning step of every vendor cell (dropped duplicates included)."""
-    annotated, _ = annotated_vendors(spark, base, with_dedup=False)
-    return cleaning.correction_rows(annotated, RUN_IDS)
+    return cleaning.correction_rows(cleaned_vendors(spark, base), RUN_IDS)
 
 
 def violation_log(spark: SparkSession, base: str) -> DataFrame:
     """Every vendor cell that breaks its column contract, with the value the table keeps."""
-    annotated, _ = annotated_vendors(spark, base, with_dedup=False)
-    return cleaning.violation_rows(annotated, RUN_IDS)
+    return cleaning.violation_rows(cleaned_vendors(spark, base), RUN_IDS)
 
 
 def dedup_survivors(spark: SparkSession, base: str) -> DataFrame:
     """The surviving record of every vendor run and dedup key."""
-    annotated, _ = annotated_vendors(spark, base)
+    annotated, _ = annotated_vendors(spark, base, columns=["Name", "GeneralContractorLicenseNumber"])
     return dedup.survivors(annotated).select(
         "run_id", "row_key", F.col("Name").alias("name"), F.col("GeneralContractorLicenseNumber").alias("license_number"), F.col(cleaning.FILL).alias("fill")
     )
@@ -166,14 +180,13 @@ def dedup_survivors(spark: SparkSession, base: str) -> DataFrame:
 
 def dedup_log(spark: SparkSession, base: str) -> DataFrame:
     """Every record dropped by vendor dedup, with its survivor and key value."""
-    annotated, _ = annotated_vendors(spark, base)
+    annotated, _ = annotated_vendors(spark, base, columns=[])
     return dedup.drops(annotated)
 
 
 def rule_counts(spark: SparkSession, base: str) -> DataFrame:
     """Corrections and violations per vendor run, column and rule, most frequent first."""
-    annotated, _ = annotated_vendors(spark, base, with_dedup=False)
-    return count_rules(annotated)
+    return count_rules(cleaned_vendors(spark, base))
 
 
 def correction_trend(annotated: DataFrame) -> DataFrame:
@@ -193,13 +206,13 @@ def correction_trend(annotated: DataFrame) -> DataFrame:
 
 def correction_volume_trend(spark: SparkSession, base: str) -> DataFrame:
     """How the volume of each kind of correction changes from vendor run to vendor run."""
-    annotated, _ = annotated_vendors(spark, base, with_dedup=False)
+    annotated, _ = annotated_vendors(spark, base, with_dedup=False, columns=[cleaning.CORRECTIONS])
     return correction_trend(annotated)
 
 
 def split_sensitive(spark: SparkSession, base: str) -> DataFrame:
     """The personal-data side of the cleaned vendor survivors; the public side is written beside it."""
-    annotated, contract = annotated_vendors(spark, base)
+    annotated, contract = annotated_vendors(spark, base, columns=contract_for(spark, base, "vendor").source_names)
     survivors = dedup.survivors(annotated)
     out = output_dir("vendor-split", read_table(spark, base, "vendor_records"))
     write_runs(public_table(survivors, contract), f"{out}/public")
@@ -210,7 +223,7 @@ def split_sensitive(spark: SparkSession, base: str) -> DataFrame:
 
 def export_public_csv(spark: SparkSession, base: str) -> DataFrame:
     """Write the public vendor table as text CSV per run and read it back in long form."""
-    annotated, contract = annotated_vendors(spark, base)
+    annotated, contract = annotated_vendors(spark, base, columns=contract_for(spark, base, "vendor").source_names)
     public = public_table(dedup.survivors(annotated), contract)
     columns = ["row_key", *[c.output_name for c in contract.public_columns]]
     path = output_dir("public-csv", read_table(spark, base, "vendor_records"))

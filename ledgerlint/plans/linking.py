@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlint.functions.text import clean_whitespace
-from ledgerlint.operators import names, resolve
+from ledgerlint.operators import cleaning, dedup, names, resolve
 from ledgerlint.operators.keys import keyed
 from ledgerlint.plans import cleaning_runs
-from ledgerlint.session import output_dir
+from ledgerlint.session import output_dir, store_table
 from ledgerlint.sources.tables import distinct_records, read_table
 
 
@@ -209,7 +209,7 @@ def limits_of(counts: DataFrame, baselines: list[tuple[str, str, int]], runs: Da
 
 def violation_limits(spark: SparkSession, base: str) -> DataFrame:
     """Each rule's count in a vendor run against its baseline limit, plus a total backstop."""
-    annotated, _ = cleaning_runs.annotated_vendors(spark, base, with_dedup=False)
+    annotated = cleaning_runs.cleaned_vendors(spark, base)
     return limits_of(cleaning_runs.count_rules(annotated), _baselines(spark, base, "vendor"), annotated)
 
 
@@ -245,20 +245,25 @@ def decide(spark: SparkSession, base: str, annotated: DataFrame, conf: DataFrame
     return gate(cleaning_runs.run_report(annotated), conf, limits, registry)
 
 
-def _gate_inputs(spark: SparkSession, base: str):
-    annotated, contract = cleaning_runs.annotated_vendors(spark, base)
-    annotated = annotated.checkpoint(eager=True)
+AUDIT_COLUMNS = [cleaning.CORRECTIONS, cleaning.VIOLATIONS, cleaning.N_CORRECTIONS, cleaning.N_VIOLATIONS]
+
+
+def _gate_inputs(spark: SparkSession, base: str, columns: list[str] | None = None):
+    """What the gate reads; ``columns`` are those needed of the cleaned table, by default all."""
+    cleaned, contract = cleaning_runs.annotated_vendors(spark, base, with_dedup=False, columns=columns)
+    annotated = dedup.mark_survivors(cleaned, contract.dedup_key)
     report = cleaning_runs.run_report(annotated)
-    limits = limits_of(cleaning_runs.count_rules(annotated), _baselines(spark, base, "vendor"), annotated)
+    limits = limits_of(cleaning_runs.count_rules(cleaned), _baselines(spark, base, "vendor"), cleaned)
     vendors = as_of(spark, base, vendor_keys(spark, base))
     registry = registry_of(spark, base)
-    conf = resolve.confirmed(vendors, registry).checkpoint(eager=True)
+    conf = store_table(resolve.confirmed(vendors, registry), "confirmed")
     return annotated, contract, report, limits, conf, registry
 
 
 def promotion_gate(spark: SparkSession, base: str) -> DataFrame:
     """PROMOTE or HALT for every vendor run, written before anything is published."""
-    _, _, report, limits, conf, registry = _gate_inputs(spark, base)
+    contract = cleaning_runs.contract_for(spark, base, "vendor")
+    _, _, report, limits, conf, registry = _gate_inputs(spark, base, [*contract.dedup_key, *AUDIT_COLUMNS])
     out = output_dir("promotion-gate", read_table(spark, base, "vendor_records"))
     gate(report, conf, limits, registry).write.mode("overwrite").parquet(f"{out}/decisions")
     return spark.read.parquet(f"{out}/decisions")
@@ -287,7 +292,7 @@ def reconcile_and_promote(spark: SparkSession, base: str) -> DataFrame:
 
 def run_quality_trend(spark: SparkSession, base: str) -> DataFrame:
     """Per vendor run: cleaning ratios and match rate with their change from the previous run."""
-    annotated, _ = cleaning_runs.annotated_vendors(spark, base)
+    annotated, _ = cleaning_runs.annotated_vendors(spark, base, columns=AUDIT_COLUMNS[2:])
     report = cleaning_runs.run_report(annotated)
     metrics = reconcile_metrics(spark, base).select("run_id", "match_rate")
     landed = read_table(spark, base, "vendor_records").groupBy("run_id").agg(F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"))
@@ -306,7 +311,7 @@ def run_quality_trend(spark: SparkSession, base: str) -> DataFrame:
 
 def outreach_list(spark: SparkSession, base: str) -> DataFrame:
     """Newest-run vendors explicitly not certified in either program, with license status."""
-    annotated, _ = cleaning_runs.annotated_vendors(spark, base)
+    annotated, _ = cleaning_runs.annotated_vendors(spark, base, columns=["Name", "GeneralContractorLicenseNumber", "HUB", "NCSBE"])
     newest = read_table(spark, base, "vendor_records").agg(F.max("run_id")).collect()[0][0]
     surv = annotated.filter(F.col("_survivor") & (F.col("run_id") == newest))
     qual = surv.filter((F.col("HUB") == "Not Certified") | (F.col("NCSBE") == "Not Certified")).select(

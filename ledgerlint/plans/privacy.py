@@ -17,6 +17,8 @@ from ledgerlint.sources.tables import data_columns, distinct_records, read_table
 # parentheses). Neither has word boundaries, so any ten digits in a row match.
 EMAIL_PATTERN = EMAIL_BODY
 PHONE_PATTERN = r"(?:\+1)?[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}"
+#: An email with all that follows it like another one's domain, which would make the mask an email.
+EMAIL_CHAIN = EMAIL_PATTERN + r"(?:@[A-Za-z0-9.-]*)*"
 EMAIL_MASK = "redacted-email"
 PHONE_MASK = "redacted-phone"
 ACCOUNT_KEY = r"(ShowAccountDetails\(\s*')([^']*)('\s*\))"
@@ -25,7 +27,7 @@ KEY_MASK = "redacted-key"
 
 def redact(c: Column) -> Column:
     """Emails first, then phone numbers, replaced by fixed placeholders."""
-    return F.regexp_replace(F.regexp_replace(c, EMAIL_PATTERN, EMAIL_MASK), PHONE_PATTERN, PHONE_MASK)
+    return F.regexp_replace(F.regexp_replace(c, EMAIL_CHAIN, EMAIL_MASK), PHONE_PATTERN, PHONE_MASK)
 
 
 def mask_account_keys(text: Column) -> Column:
@@ -34,22 +36,21 @@ def mask_account_keys(text: Column) -> Column:
 
 
 def scan_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """(table, column, kind, matches, rows) from one wide aggregate over the table."""
-    aggs = []
-    for i, c in enumerate(columns):
-        cell = F.coalesce(F.col(c), F.lit(""))
-        emails = F.regexp_count(cell, F.lit(EMAIL_PATTERN))
-        phones = F.regexp_count(F.regexp_replace(cell, EMAIL_PATTERN, EMAIL_MASK), F.lit(PHONE_PATTERN))
-        aggs += [
-            F.sum(emails).alias(f"_em{i}"), F.count_if(emails > 0).alias(f"_er{i}"),
-            F.sum(phones).alias(f"_pm{i}"), F.count_if(phones > 0).alias(f"_pr{i}"),
-        ]
-    wide = df.agg(*aggs)
-    structs = []
-    for i, c in enumerate(columns):
-        structs.append(F.struct(F.lit(c).alias("column"), F.lit("email").alias("kind"), F.col(f"_em{i}").cast("long").alias("matches"), F.col(f"_er{i}").cast("long").alias("rows")))
-        structs.append(F.struct(F.lit(c).alias("column"), F.lit("phone").alias("kind"), F.col(f"_pm{i}").cast("long").alias("matches"), F.col(f"_pr{i}").cast("long").alias("rows")))
-    return wide.select(F.lit(table).alias("table"), F.inline(F.array(*structs))).filter(F.col("matches") > 0)
+    """(table, column, kind, matches, rows), from one pass over all cells.
+
+    Patterns are only looked for in cells that can hold them: an email has an ``@``, a phone
+    number ten digits.
+    """
+    cells = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("cell")) for c in columns])))
+    has_at = F.col("cell").contains("@")
+    has_digits = F.length("cell") - F.length(F.translate("cell", "0123456789", "")) >= 10
+    emails = F.when(has_at, F.regexp_count("cell", F.lit(EMAIL_PATTERN))).otherwise(0)
+    without = F.when(has_at, F.regexp_replace("cell", EMAIL_PATTERN, EMAIL_MASK)).otherwise(F.col("cell"))
+    phones = F.when(has_digits, F.regexp_count(without, F.lit(PHONE_PATTERN))).otherwise(0)
+    counted = cells.filter(has_at | has_digits).select("column", emails.alias("email"), phones.alias("phone"))
+    counts = counted.groupBy("column").agg(*[f(k).cast("long").alias(f"{k}_{n}") for k in ("email", "phone") for n, f in (("matches", F.sum), ("rows", lambda k: F.count_if(F.col(k) > 0)))])
+    kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(f"{k}_matches").alias("matches"), F.col(f"{k}_rows").alias("rows")) for k in ("email", "phone")])
+    return counts.select(F.lit(table).alias("table"), "column", F.inline(kinds)).filter(F.col("matches") > 0)
 
 
 def _string_columns(df: DataFrame) -> list[str]:

@@ -98,7 +98,7 @@ def category_shares(spark: SparkSession, base: str) -> DataFrame:
 
 def top_places(spark: SparkSession, base: str) -> DataFrame:
     """Top ten cities, counties and states by surviving vendors per run, ties kept."""
-    annotated, _ = cleaning_runs.annotated_vendors(spark, base)
+    annotated, _ = cleaning_runs.annotated_vendors(spark, base, columns=PLACE_COLUMNS)
     surv = annotated.filter(F.col("_survivor"))
     long = profile.long_cells(surv, ["run_id"], PLACE_COLUMNS).filter(F.col("value") != "")
     counts = long.groupBy("run_id", "column", "value").agg(F.count("*").alias("count"))
@@ -108,7 +108,7 @@ def top_places(spark: SparkSession, base: str) -> DataFrame:
 
 def certification_status_summary(spark: SparkSession, base: str) -> DataFrame:
     """Certified, not certified and not evaluated vendors per run and program."""
-    annotated, _ = cleaning_runs.annotated_vendors(spark, base)
+    annotated, _ = cleaning_runs.annotated_vendors(spark, base, columns=["HUB", "NCSBE"])
     cells = profile.long_cells(annotated.filter(F.col("_survivor")), ["run_id"], ["HUB", "NCSBE"]).withColumn("value", F.coalesce("value", F.lit("")))
     known = {"certified": "Certified", "not_certified": "Not Certified", "missing": ""}
     return cells.groupBy("run_id", F.col("column").alias("program")).agg(
