@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -134,41 +131,25 @@ def approx_distinct_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 TOP_SHARE = 0.01
+#: Values that a sketch keeps count of. It errs by at most about 3.5 / 16,384 of all rows.
+TRACKED_VALUES = 10_000
 
 
-def approx_top_values(spark: SparkSession, base: str) -> DataFrame:
-    """Values holding at least 1% of all vendor rows, per column, over the whole register.
+def frequent_values(table: DataFrame, columns: list[str], share: float = TOP_SHARE) -> DataFrame:
+    """Values that hold at least a share of all rows, per column, with approximate counts.
 
-    Two passes. First, each partition counts its own values in pandas and proposes only
-    those holding at least 1% of the partition's rows: a value at 1% of all rows must
-    reach 1% in some partition, so no frequent value is missed and each partition
-    proposes at most 100 values per column. Second, the distinct candidates are counted
-    exactly with a semi-join, so only candidate cells are shuffled.
+    Each task keeps a frequent-items sketch of bounded size for each column, and only the
+    sketches are merged. Counts are never too low, so no frequent value is missed.
     """
+    # A sketch passes over nulls; as a text of their own they are counted, too.
+    cells = profile.long_cells(table, [], columns, lambda c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("-")))
+    most = int(1.1 / share) + 1
+    top = cells.groupBy("column").agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(value, {most}, {max(TRACKED_VALUES, most)})").alias("top"))
+    found = top.select("column", "rows", F.inline("top")).filter(F.col("count") >= F.col("rows") * share)
+    return found.select("column", F.when(F.col("item") != "-", F.substring("item", 2, 1 << 30)).alias("value"), F.col("count").cast("long").alias("approx_count"))
+
+
+def approx_top_values(spark: SparkSession, base: str) -> DataFrame:
+    """Values holding at least 1% of all vendor rows, per column, over the whole register."""
     df = read_table(spark, base, "vendor_records")
-    cols = data_columns(df)
-    text = df.select(*[F.col(c) for c in cols])
-
-    def propose(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        need = max(1, math.ceil(TOP_SHARE * len(part)))
-        out = []
-        for c in cols:
-            counts = part[c].value_counts(dropna=False)
-            for value, n in counts.items():
-                if n >= need:
-                    out.append((c, None if value is None or (isinstance(value, float) and math.isnan(value)) else value))
-        yield pd.DataFrame(out, columns=["column", "value"])
-
-    candidates = text.mapInPandas(propose, "column string, value string").distinct()
-    long = profile.long_cells(df, [], cols, lambda c: F.col(c))
-    total = df.count()
-    counted = (
-        long.join(candidates, (long["column"] == candidates["column"]) & long["value"].eqNullSafe(candidates["value"]), "left_semi")
-        .groupBy("column", "value")
-        .agg(F.count("*").alias("approx_count"))
-    )
-    return counted.filter(F.col("approx_count") >= F.lit(TOP_SHARE * total)).select("column", "value", F.col("approx_count").cast("long"))
+    return frequent_values(df, data_columns(df))
