@@ -7,6 +7,8 @@ the logs, counts and published tables off that frame.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,24 +121,27 @@ def sensitive_table(survivors: DataFrame, contract: TableContract) -> DataFrame:
     return survivors.select("run_id", "row_key", *[F.col(c.source_name).alias(c.output_name) for c in contract.columns if c.red])
 
 
-def publish(annotated: DataFrame, contract: TableContract, out: str) -> DataFrame:
+def publish(annotated: DataFrame, contract: TableContract, out: str, withheld: Iterable[str] = (), stopped: Iterable[str] = ()) -> DataFrame:
     """Write every output of a cleaning run and return the reports of its runs, read back.
 
     The frame is stored in the cluster's shared folder, so the several sinks read one copy
     and a lost executor does not recompute the cleaning lineage. The report is written before
     the tables; a run that is not conserved is reported, and nothing of it stays published.
     Outputs are partitioned by run_id and replaced per run, so a rerun leaves one copy.
+    Runs in ``withheld`` are reported and logged, but not published. Runs in ``stopped`` have no
+    rows in the frame; what earlier calls stored of them goes.
     """
+    stopped = list(stopped)
     frame = store_table(annotated, "annotated")
-    stored = write_runs(run_report(frame), f"{out}/report")
+    stored = write_runs(run_report(frame), f"{out}/report", stopped)
     runs = frame.select("run_id").distinct()
     report = stored.join(runs, "run_id", "left_semi")
     counts = report.collect()  # One row for each run.
 
     def without(column: str) -> list[str]:
-        return [r.run_id for r in counts if not r[column] and r.run_id is not None]
+        return [r.run_id for r in counts if not r[column] and r.run_id is not None] + stopped
 
-    unsound = without("conserved")
+    unsound = [*without("conserved"), *withheld]
     kept = dedup.survivors(frame).filter(~F.col("run_id").isin(unsound)) if unsound else dedup.survivors(frame)
     write_runs(public_table(kept, contract), f"{out}/public", unsound)
     write_runs(sensitive_table(kept, contract), f"{out}/contacts", unsound)

@@ -213,13 +213,18 @@ def lookup_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def acquire_vendor_run(spark: SparkSession, base: str) -> DataFrame:
-    """Land, decode, fingerprint and check every vendor run; one verdict per run.
+    """Land, decode, fingerprint and check every vendor run; one verdict per run."""
+    out = output_dir("acquire-vendor-run", read_table(spark, base, "landed_pages"))
+    return acquire(spark, base, out).select("run_id", "pages", "declared_count", "parsed_count", "alarms", "verdict")
+
+
+def acquire(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Take in every landed vendor run below ``out`` and return the stored verdicts.
 
     Raw page bytes are stored by source and run before any check reads them; decoded
     records, the manifest, rejects and alarms are written next; then the verdicts. Only
     records of runs that pass are published.
     """
-    out = output_dir("acquire-vendor-run", read_table(spark, base, "landed_pages"))
     raw = read_table(spark, base, "landed_pages").filter((F.col("source") == "evp") & (F.col("kind") == "results"))
     raw.write.mode("overwrite").partitionBy("source", "run_id").parquet(f"{out}/raw")
     landed = spark.read.parquet(f"{out}/raw").filter(F.col("kind") == "results")
@@ -239,4 +244,4 @@ def acquire_vendor_run(spark: SparkSession, base: str) -> DataFrame:
     drift.alarm_rows(stored).write.mode("overwrite").parquet(f"{out}/alarms")
     passed = stored.filter(F.col("verdict") == "pass").select("run_id")
     records.join(passed, "run_id", "left_semi").write.mode("overwrite").partitionBy("run_id").parquet(f"{out}/published")
-    return stored.select("run_id", "pages", "declared_count", "parsed_count", "alarms", "verdict")
+    return stored

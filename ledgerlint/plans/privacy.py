@@ -26,8 +26,13 @@ KEY_MASK = "redacted-key"
 
 
 def redact(c: Column) -> Column:
-    """Emails first, then phone numbers, replaced by fixed placeholders."""
-    return F.regexp_replace(F.regexp_replace(c, EMAIL_CHAIN, EMAIL_MASK), PHONE_PATTERN, PHONE_MASK)
+    """Emails first, then phone numbers, replaced by fixed placeholders.
+
+    A masked phone number can complete an email (``a@(555)010-0199.com``), so emails are
+    replaced once more.
+    """
+    phones = F.regexp_replace(F.regexp_replace(c, EMAIL_CHAIN, EMAIL_MASK), PHONE_PATTERN, PHONE_MASK)
+    return F.regexp_replace(phones, EMAIL_CHAIN, EMAIL_MASK)
 
 
 def mask_account_keys(text: Column) -> Column:
