@@ -1,7 +1,7 @@
 """Packing of tokenized documents into sequences of fixed length, by bin completion.
 
 Only the number of pieces of each length matters for the plan, so the search runs on that
-short table: take the longest piece left, list the fillings of the space beside it that no
+short table: take the longest piece left, go through the fillings of the space beside it that no
 other filling dominates, and follow the best one; go back while a better plan is possible.
 The plan is then applied to all pieces in parallel.
 """
@@ -14,7 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -31,8 +31,6 @@ END_OF_TEXT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Steps after which the search settles for the best plan found so far.
 SEARCH_STEPS = 20_000
-#: Alternatives kept for one longest piece.
-FILLINGS = 3
 _GROUPS = 512
 #: ``tiktoken`` runs out of stack on much longer runs of white space.
 _LONG_BLANK = 100_000
@@ -41,50 +39,47 @@ _LONG_BLANK = 100_000
 Filling = tuple[tuple[int, ...], int]
 
 
-def _below(counts: np.ndarray) -> np.ndarray:
-    """For each size, the largest length in stock that is not above it, or 0."""
-    return np.maximum.accumulate(np.where(counts > 0, np.arange(len(counts)), 0))
-
-
-def _completed(counts: np.ndarray, below: np.ndarray, parts: list[int], room: int) -> tuple[int, tuple[int, ...]]:
-    """Add the longest piece in stock that fits until none does; the room left and all parts."""
-    nxt = int(below[room])
-    while nxt:
-        if parts.count(nxt) < counts[nxt]:
-            parts.append(nxt)
-            room -= nxt
-            nxt = int(below[room])
-        else:
-            nxt = int(below[nxt - 1])
-    return room, tuple(sorted(parts, reverse=True))
-
-
-def undominated(counts: np.ndarray, space: int, most: int = FILLINGS) -> list[tuple[int, ...]]:
-    """Up to ``most`` ways to fill a space from stock, least waste first, then longest pieces.
-
-    A filling is dominated when one more piece would fit, or when its pieces fit together
-    where a single one in stock would go; a piece that fits exactly thus dominates the rest.
+def fillings(stock: np.ndarray, space: int) -> Iterator[tuple[int, ...]]:
+    """All ways to fill a space from stock, least waste first, then longest pieces first."""
+    lengths = np.flatnonzero(stock[: space + 1]).tolist()
+    # Bit s of reach[i] tells whether the i shortest lengths have pieces that add up to s.
+    reach = [1]
+    for length in lengths:
+        sums, left, pieces = reach[-1], min(int(stock[length]), space // length), 1
+        while left:
+            pieces = min(pieces, left)
+            sums |= (sums << pieces * length) & ((2 << space) - 1)
+            left -= pieces
+            pieces *= 2
+        reach.append(sums)
+
+    def exact(shortest: int, target: int) -> Iterator[tuple[int, ...]]:
+        """Fillings of exactly ``target`` by pieces of the ``shortest`` first lengths."""
+        if target == 0:
+            yield ()
+        while target and reach[shortest] >> target & 1:
+            shortest -= 1
+            length = lengths[shortest]
+            for pieces in range(min(int(stock[length]), target // length), 0, -1):
+                if reach[shortest] >> (target - pieces * length) & 1:
+                    for rest in exact(shortest, target - pieces * length):
+                        yield (length,) * pieces + rest
+
+    for target in range(space, -1, -1):
+        yield from exact(len(lengths), target)
+
+
+def dominated(stock: np.ndarray, parts: tuple[int, ...], room: int) -> bool:
+    """Whether a piece left in stock fits beside a filling, or in place of some of its pieces.
+
+    ``room`` is what the filling leaves free. A piece that takes the place of others is at least
+    as long as they are together, so they fit wherever it would have gone.
     """
-    below = _below(counts)
-    if below[space] == 0:
-        return [()]
-    if below[space] == space:
-        return [(space,)]
-    first = np.flatnonzero(counts[: space + 1])[::-1]
-    room = space - first
-    for _ in range(2):
-        room = room - below[room]
-    likely = first[np.argsort(room, kind="stable")[: 2 * most]]
-    found = {_completed(counts, below, [int(f)], space - int(f)) for f in likely}
-    return [parts for _, parts in sorted(found, key=lambda f: (f[0], tuple(-p for p in f[1])))[:most]]
-
-
-def _use(counts: np.ndarray, parts: tuple[int, ...]) -> tuple[np.ndarray, int]:
-    """Take a filling from stock as often as it lasts."""
-    each = np.bincount(parts, minlength=len(counts))
-    used = each > 0
-    times = int((counts[used] // each[used]).min())
-    return counts - times * each, times
+    free = stock - np.bincount(np.array(parts, np.int64), minlength=len(stock))
+    sums = {0}
+    for part in parts:
+        sums |= {s + part for s in sums}
+    return any(free[s + (s == 0 or s in parts) : s + room + 1].any() for s in sums)
 
 
 def best_fit(counts: np.ndarray, capacity: int) -> list[Filling]:
@@ -105,46 +100,72 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[Filling]:
     return [filling for rows in open_at.values() for filling in rows]
 
 
-def plan_sequences(counts: np.ndarray, capacity: int = CAPACITY, steps: int = SEARCH_STEPS) -> list[Filling]:
+def plan_sequences(counts: np.ndarray, capacity: int = CAPACITY, steps: int | None = SEARCH_STEPS) -> list[Filling]:
     """Fillings that hold all pieces in as few sequences as the search finds.
 
     ``counts[n]`` is the number of pieces of length n, from 0 to ``capacity``. A branch ends as
-    soon as its waste rules out a better plan than the best one so far; the search ends when
-    no plan can be better, or after ``steps`` steps.
+    soon as its waste rules out a better plan than the best one so far. The search ends when no
+    plan can be better, or after ``steps`` steps; with None it goes on until that is proven,
+    which can take very long.
     """
     counts = np.asarray(counts, np.int64)
-    total = int(counts @ np.arange(len(counts)))
+    sizes = np.arange(len(counts))
+    total = int(counts @ sizes)
     least = max(-(-total // capacity), int(counts[capacity // 2 + 1 :].sum()))
+    best = best_fit(counts, capacity)
+    best_size = sum(n for _, n in best)
+
+    def allowed(waste: int) -> int:
+        """What a better plan may still waste."""
+        return (best_size - 1) * capacity - total - waste
+
+    def branch(stock: np.ndarray, waste: int) -> Iterator[Filling | None]:
+        """Undominated fillings with the longest piece in stock; None for each dominated one.
 
-    def branch(stock: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """Fillings with the longest piece in stock, the best fit first."""
+        A single piece comes first if it wastes no more than a sequence's share of what is
+        allowed: this saves short pieces for the gaps that only they can fill.
+        """
         longest = int(np.flatnonzero(stock)[-1])
         rest = stock.copy()
         rest[longest] -= 1
-        return iter([(longest, *parts) for parts in undominated(rest, capacity - longest)])
+        space = capacity - longest
+        single = tuple(np.flatnonzero(rest[: space + 1])[-1:].tolist())
+        thrifty = (space - sum(single)) * -(-int(stock @ sizes) // capacity) <= allowed(waste)
+        for parts in chain([single] if thrifty else [], (f for f in fillings(rest, space) if not thrifty or f != single)):
+            room = space - sum(parts)
+            if room > allowed(waste):
+                return
+            if dominated(rest, parts, room):
+                yield None
+                continue
+            each = np.bincount([longest, *parts], minlength=len(stock))
+            most = int((stock[each > 0] // each[each > 0]).min())
+            yield from (((longest, *parts), times) for times in range(most, 0, -1))
 
-    best = best_fit(counts, capacity)
-    best_size = sum(n for _, n in best)
     path: list[Filling] = []
-    open_nodes = [(counts, 0, branch(counts))] if total else []
+    open_nodes = [(counts, 0, branch(counts, 0))] if total else []
     for step in count():
-        if not open_nodes or best_size == least or step >= steps:
+        if not open_nodes or best_size == least or step == steps:
             return best
-        stock, waste, fillings = open_nodes[-1]
-        parts = next(fillings, None)
-        if parts is None:
+        stock, waste, options = open_nodes[-1]
+        try:
+            filling = next(options)
+        except StopIteration:
             open_nodes.pop()
             path = path[:-1]
             continue
-        left, times = _use(stock, parts)
+        if filling is None:
+            continue
+        parts, times = filling
         waste += times * (capacity - sum(parts))
-        if waste > (best_size - 1) * capacity - total:
+        if allowed(waste) < 0:
             continue
+        left = stock - times * np.bincount(parts, minlength=len(stock))
         if left.any():
-            path.append((parts, times))
-            open_nodes.append((left, waste, branch(left)))
+            path.append(filling)
+            open_nodes.append((left, waste, branch(left, waste)))
         else:
-            best = [*path, (parts, times)]
+            best = [*path, filling]
             best_size = sum(n for _, n in best)
 
 
