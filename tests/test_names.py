@@ -42,3 +42,13 @@ def test_common_words_do_not_bring_all_names_together(spark):
     compared = left.join(right, ["left", "right", "key"]).filter("left_core < right_core").count()
     sharing = sum(bool(set(a) & set(b)) for i, a in enumerate(sets) for b in sets[i + 1 :])
     assert compared < sharing / 10
+
+
+def test_spellings_of_a_name_share_one_token_set(spark):
+    """Sets are paired once however many spellings they have and however many words they share."""
+    spelled = [f"{first} {second} Stone Harbor{end}" for first in ("Red", "RED") for second in ("Oak", "oak", "Elm") for end in ("", " LLC", " Inc", " Co")]
+    named = names.with_features(spark.createDataFrame([(s,) for s in spelled], "name string"))
+    sets = names.token_sets(named)
+    assert sets.count() == 2
+    pairs = names.similar_sets(sets, 0.6).filter("left_id < right_id").collect()
+    assert [round(p.score, 2) for p in pairs] == [0.6]
