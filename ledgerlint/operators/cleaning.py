@@ -104,11 +104,20 @@ def fill_count(columns: list[str]) -> Column:
     return sum((F.when(F.col(c) != "", 1).otherwise(0) for c in columns), F.lit(0)).cast("int")
 
 
+def events(annotated: DataFrame, ids: list[str], found: str | Column) -> DataFrame:
+    """One row per event of an array: ids and the event's fields.
+
+    ``inline`` would let Spark test for empty arrays before the cells are cleaned, and so clean
+    every cell once more for each use in that test. Rows without events are dropped afterwards.
+    """
+    return annotated.select(*ids, F.inline_outer(found)).filter(F.col("rule").isNotNull())
+
+
 def correction_rows(annotated: DataFrame, ids: list[str]) -> DataFrame:
     """One row per changed step: ids, column, before, after, rule."""
-    return annotated.select(*ids, F.inline(CORRECTIONS))
+    return events(annotated, ids, CORRECTIONS)
 
 
 def violation_rows(annotated: DataFrame, ids: list[str]) -> DataFrame:
     """One row per violating cell: ids, column, value (whitespace-cleaned), rule."""
-    return annotated.select(*ids, F.inline(VIOLATIONS))
+    return events(annotated, ids, VIOLATIONS)

@@ -104,7 +104,7 @@ def count_rules(annotated: DataFrame) -> DataFrame:
     def events_of(kind: str, events: str) -> Column:
         return F.transform(events, lambda e: F.struct(F.lit(kind).alias("kind"), e["column"].alias("column"), e["rule"].alias("rule")))
 
-    events = annotated.select("run_id", F.inline(F.concat(events_of("correction", cleaning.CORRECTIONS), events_of("violation", cleaning.VIOLATIONS))))
+    events = cleaning.events(annotated, ["run_id"], F.concat(events_of("correction", cleaning.CORRECTIONS), events_of("violation", cleaning.VIOLATIONS)))
     counts = events.groupBy("run_id", "kind", "column", "rule").agg(F.count("*").alias("count"))
     w = Window.partitionBy("run_id", "kind").orderBy(F.desc("count"))
     return counts.withColumn("rank", F.rank().over(w).cast("int"))
