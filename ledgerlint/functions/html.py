@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import json
+from collections.abc import Iterator
 from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, SubElement
 
@@ -62,9 +63,14 @@ def read_records(data: str | None) -> list[dict[str, str]] | None:
 
 
 @F.pandas_udf(T.ArrayType(T.MapType(T.StringType(), T.StringType())))
-def embedded_json(data: pd.Series) -> pd.Series:
-    """Arrow-batched wrapper of read_records over a column of encoded arrays."""
-    return pd.Series([read_records(d) for d in data], dtype=object)
+def embedded_json(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """read_records over a column of encoded arrays.
+
+    An array holds thousands of records, so each is handed back by itself and only one is kept.
+    """
+    for data in batches:
+        for encoded in data:
+            yield pd.Series([read_records(encoded)], dtype=object)
 
 
 # Elements that never have content.

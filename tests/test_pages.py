@@ -1,9 +1,10 @@
 """Reading of landed pages. All pages here are made up for the tests."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlint.functions.html import read_detail, read_records
+from ledgerlint.functions.html import embedded_json, read_detail, read_records
 from ledgerlint.functions.roles import name_case
 from ledgerlint.operators import extract
 
@@ -69,3 +70,10 @@ def test_every_call_of_an_anchor_links(spark):
 def test_names_outside_ascii(spark):
     names = spark.createDataFrame([("ßeta llc",), ("ßeta",), ("NORTH ridge",), ("7TH co",)], "n string")
     assert [r[0] for r in names.select(name_case(F.col("n")).value).collect()] == ["SSeta LLC", "SSeta", "North Ridge", "7TH CO"]
+
+
+def test_each_page_of_records_is_handed_back_by_itself():
+    """Decoded pages are large, so a batch of them is not kept until its end."""
+    encoded = ["[{&quot;Name&quot;: &quot;Made Up&quot;}]", None, "[]"]
+    found = [list(part) for part in embedded_json.func(iter([pd.Series(encoded)]))]
+    assert found == [[[{"Name": "Made Up"}]], [None], [[]]]
