@@ -35,6 +35,12 @@ def test_rerun_leaves_one_copy_and_unsound_runs_leave(spark, tmp_path):
     assert [r.run_id for r in spark.read.parquet(f"{out}/contacts").collect()] == ["b-1"]
 
 
+def test_runs_are_published_in_one_file_each(spark, tmp_path):
+    rows = records(spark, [(f"r-{run}", pos, f"n{pos}") for run in range(3) for pos in range(40)])
+    cleaning_runs.publish(cleaning_runs.annotated_run(rows, CONTRACT).repartition(8), CONTRACT, str(tmp_path))
+    assert [len(list((tmp_path / f"public/run_id=r-{run}").glob("*.parquet"))) for run in range(3)] == [1, 1, 1]
+
+
 def test_emptied_runs(spark, tmp_path):
     rows = spark.createDataFrame([("a-1", 1), ("b-1", 2)], "run_id string, n long")
     write_runs(rows, f"{tmp_path}/t")

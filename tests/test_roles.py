@@ -1,11 +1,14 @@
 """Cell roles on hand-made examples, including blanks and malformed values."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlint.contract import ColumnRule
 from ledgerlint.functions import roles
 from ledgerlint.functions.text import clean_whitespace
+from ledgerlint.sources.tables import read_table
 
 
 def apply(spark, fn, values):
@@ -88,3 +91,20 @@ def test_packed(spark, rule, value, expected):
     res = roles.apply_role(rule, F.col("v"))
     row = df.select(roles.settled(F.col("v"), res).alias("value"), res.error.alias("error")).collect()[0]
     assert (row.value, row.error) == expected
+
+
+def test_every_calendar_date(spark):
+    def real(y, m, d):
+        try:
+            return bool(date(y, m, d))
+        except ValueError:
+            return False
+
+    days = [(y, m, d) for y in (0, 4, 1900, 2000, 2023, 2024) for m in range(14) for d in range(33)]
+    texts = [f"{m}/{d}/{y:04}" for y, m, d in days] + [f"{m:02}/{d:02}/{y:04}" for y, m, d in days]
+    assert [error is None for _, error in apply(spark, roles.date, texts)] == [real(*day) for day in days] * 2
+
+
+def test_wide_rows_are_compiled(spark, small_base):
+    read_table(spark, small_base, "vendor_records")
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
