@@ -220,9 +220,9 @@ def split_sensitive(spark: SparkSession, base: str) -> DataFrame:
     annotated, contract = annotated_vendors(spark, base, columns=contract_for(spark, base, "vendor").source_names)
     survivors = dedup.survivors(annotated)
     out = output_dir("vendor-split", read_table(spark, base, "vendor_records"))
-    write_runs(public_table(survivors, contract), f"{out}/public")
+    write_runs(gather_runs(public_table(survivors, contract)), f"{out}/public")
     sensitive = sensitive_table(survivors, contract)
-    write_runs(sensitive, f"{out}/contacts")
+    write_runs(gather_runs(sensitive), f"{out}/contacts")
     return sensitive
 
 
