@@ -1,10 +1,14 @@
 """Registry rows found by a vendor's name, against a comparison of all names. Names are made up."""
 
+import random
 from itertools import product
 
-from ledgerlint.operators import resolve
+import pytest
+from pyspark.sql import functions as F
 
-from test_names import plain_score
+from ledgerlint.operators import names, resolve
+
+from test_names import COMMON, plain_score
 
 
 def test_first_corresponding_company_of_each_run(spark):
@@ -23,3 +27,24 @@ def test_first_corresponding_company_of_each_run(spark):
             expected[run, name] = min(expected.get((run, name), (pos, number)), (pos, number))
     assert {(r.registry_run, r.name): tuple(r.hit_m) for r in found.collect()} == expected
     assert len(expected) == 5
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.6, 0.8])
+def test_names_of_all_lengths_find_the_first_company(spark, threshold):
+    rng = random.Random(4)
+    words = COMMON + [f"word{i}" for i in range(6)]
+    made = [" ".join(rng.sample(words, rng.choice([1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 13]))) for _ in range(160)] + ["LLC", "A B", "Stone-Bridge", "STONEBRIDGE"]
+    vendors, companies = sorted(set(made[::2])), [(name, pos) for pos, name in enumerate(made[1::2])]
+    found = resolve.first_corresponding(
+        spark.createDataFrame([("r", v) for v in vendors], "registry_run string, name string"),
+        spark.createDataFrame([("r", c, pos, "") for c, pos in companies], "registry_run string, company string, record_pos long, number string"), threshold,
+    )
+    expected = {v: min(like) for v in vendors if (like := [pos for c, pos in companies if plain_score(v, c) >= threshold])}
+    assert {r.name: r.hit_m.record_pos for r in found.collect()} == expected
+
+
+def test_a_name_looks_up_few_keys_however_many_names_are_like_it(spark):
+    named = names.with_features(spark.createDataFrame([(f"Oak word{i} Paving",) for i in range(300)] + [("Oak Paving",)], "name string"))
+    keys = {side: named.select("name", F.explode(names.part_keys(F.col("core"), F.col("squash"), 0.6, side)).alias("key")) for side in ("left", "right")}
+    assert max(k.groupBy("name").count().agg(F.max("count")).first()[0] for k in keys.values()) < 10
+    assert keys["left"].filter("name = 'Oak Paving'").join(keys["right"].select("key", F.col("name").alias("other")), "key").select("other").distinct().count() == 301
