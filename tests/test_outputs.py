@@ -62,6 +62,25 @@ def test_refresh_resumes(spark, tmp_path):
     assert sorted((r.run_id, r.rows_in) for r in spark.read.parquet(f"{out}/report").collect()) == [("a-1", 2), ("b-1", 1)]
 
 
+def test_refresh_publishes_a_run_once_however_many_files_bring_it(spark, tmp_path, monkeypatch):
+    source, out = f"{tmp_path}/in", f"{tmp_path}/out"
+    for pos, name in enumerate(("ann", "bob", "cyd")):
+        records(spark, [("a-1", pos, name)]).coalesce(1).write.mode("append").parquet(source)
+    publish, calls = cleaning_runs.publish, []
+
+    def stopped(*args):
+        raise InterruptedError
+
+    monkeypatch.setattr(cleaning_runs, "publish", stopped)
+    with pytest.raises(InterruptedError):
+        refresh.run_refresh(spark, source, out, CONTRACT, files_per_batch=1)
+    monkeypatch.setattr(cleaning_runs, "publish", lambda *args: calls.append(publish(*args)))
+    for _ in range(2):
+        refresh.run_refresh(spark, source, out, CONTRACT, files_per_batch=1)
+    assert len(calls) == 1
+    assert names(spark, out) == [("a-1", "Ann"), ("a-1", "Bob"), ("a-1", "Cyd")]
+
+
 def result_page(spark, page_id, run, count, records):
     """A made-up results page."""
     data = records.replace('"', "&quot;")
