@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlint.contract import ContractError
 from ledgerlint.operators import drift, extract
 from ledgerlint.plans.cleaning_runs import contract_for
-from ledgerlint.session import output_dir
+from ledgerlint.session import few_pages, output_dir
 from ledgerlint.sources.tables import read_table
 
 REGISTRY_FIELDS = {
@@ -33,6 +33,7 @@ class ShapeChangeError(ContractError):
 
 
 def pages_of(spark: SparkSession, base: str, kind: str, source: str | None = None) -> DataFrame:
+    few_pages(spark)
     pages = read_table(spark, base, "landed_pages").filter(F.col("kind") == kind)
     if source is not None:
         pages = pages.filter(F.col("source") == source)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint.operators import drift, extract
 from ledgerlint.plans.cleaning_runs import contract_for
-from ledgerlint.session import output_dir
+from ledgerlint.session import few_pages, output_dir
 from ledgerlint.sources.tables import read_table, single_file_glob, table_path, write_runs
 
 
@@ -29,6 +29,7 @@ def evaluate_runs(landed: DataFrame, contract_columns: list[str]) -> DataFrame:
 
 def run_stream(spark: SparkSession, source: str, out: str, contract_columns: list[str], files_per_batch: int = 64) -> None:
     """Take in all page files that have come since the last call with the same ``out``."""
+    few_pages(spark)
     schema = spark.read.parquet(source).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     stream = stream.filter((F.col("source") == "evp") & (F.col("kind") == "results"))

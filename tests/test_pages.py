@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ledgerlint.functions.html import embedded_json, read_detail, read_records
 from ledgerlint.functions.roles import name_case
 from ledgerlint.operators import extract
+from ledgerlint.plans import page_jobs
 
 LABEL, FIELD = '<div class="display-label">', '<div class="display-field">'
 
@@ -77,3 +78,14 @@ def test_each_page_of_records_is_handed_back_by_itself():
     encoded = ["[{&quot;Name&quot;: &quot;Made Up&quot;}]", None, "[]"]
     found = [list(part) for part in embedded_json.func(iter([pd.Series(encoded)]))]
     assert found == [[[{"Name": "Made Up"}]], [None], [[]]]
+
+
+def test_python_gets_few_large_pages_at_a_time(spark, small_base):
+    page_jobs.pages_of(spark, small_base, "results")
+    pages = spark.range(0, 24, 1, 1).select(F.repeat(F.lit("page "), 400_000).alias("text"))
+
+    @F.pandas_udf("long")
+    def together(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(texts)] * len(texts))
+
+    assert pages.select(together("text").alias("n")).agg(F.max("n")).first()[0] <= 5
