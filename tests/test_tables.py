@@ -78,6 +78,17 @@ def test_conservation_and_report(spark):
     assert viol == {("1", "Flag", "out-of-vocabulary", "x"), ("2", "Lic", "non-standard-license", "TX1")}
 
 
+def test_only_needed_cells_are_shuffled(spark):
+    rows = frame(spark, [("Acme", "12", " true "), ("Acme", "12", "x"), ("Other", "TX1", "")])
+    rows = rows.unionAll(rows)
+    few = cleaning_runs.cleaned_run(rows, SMALL, ["Lic", cleaning.FILL])
+    plan = few._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    keying = "\n".join(itertools.takewhile(lambda step: "regexp_replace" not in step, plan))
+    assert "Window" in keying and "Lic#" in keying and "Flag#" not in keying
+    every = cleaning_runs.cleaned_run(rows, SMALL).select(few.columns)
+    assert few.count() == 3 and few.exceptAll(every).count() == 0
+
+
 def test_missing_column_fails(spark):
     df = frame(spark, [("Acme", "1", "")]).drop("Flag")
     try:
