@@ -10,6 +10,8 @@ is scanned once.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,6 @@ N_CORRECTIONS = "_n_corrections"
 N_VIOLATIONS = "_n_violations"
 FILL = "_fill"
 
-CORRECTION_TYPE = "array<struct<column:string,before:string,after:string,rule:string>>"
-VIOLATION_TYPE = "array<struct<column:string,value:string,rule:string>>"
-
 
 def _ws_name(i: int) -> str:
     return f"_ws{i}"
@@ -39,16 +38,21 @@ def _err_name(i: int) -> str:
     return f"_e{i}"
 
 
-def _event(fired: Column, kind: str, **fields: Column) -> Column:
+def _no_events(fields: Iterable[str]) -> Column:
+    return F.array().cast(f"array<struct<{','.join(f'{name}:string' for name in fields)}>>")
+
+
+def _event(fired: Column, **fields: Column) -> Column:
     """An array of one event if it fired, else an empty one; Spark compiles the join of such arrays."""
-    return F.when(fired, F.array(F.struct(*[value.alias(name) for name, value in fields.items()]))).otherwise(F.array().cast(kind))
+    return F.when(fired, F.array(F.struct(*[value.alias(name) for name, value in fields.items()]))).otherwise(_no_events(fields))
 
 
-def annotate(df: DataFrame, contract: TableContract, keep: list[str] | None = None) -> DataFrame:
+def annotate(df: DataFrame, contract: TableContract, keep: list[str] | None = None, with_values: bool = True) -> DataFrame:
     """Clean every configured column and attach correction and violation arrays.
 
     ``keep`` lists pass-through columns (run metadata and keys). Unconfigured columns are
     not touched. Three stacked projections keep each intermediate value computed once.
+    Without ``with_values`` audit events only tell column and rule, which is enough to count them.
     """
     keep = keep if keep is not None else [c for c in df.columns if c not in contract.source_names]
     rules = list(contract.columns)
@@ -67,24 +71,27 @@ def annotate(df: DataFrame, contract: TableContract, keep: list[str] | None = No
         role_cols.append(res.error.alias(_err_name(i)))
     stage2 = stage1.select(*stage1.columns, *role_cols)
 
+    def event(fired: Column, column: str, rule: Column, **values: Column) -> Column:
+        return _event(fired, column=F.lit(column), **(values if with_values else {}), rule=rule)
+
     corrections: list[Column] = []
     violations: list[Column] = []
     finals: list[Column] = []
     for i, r in enumerate(rules):
         before, ws, val, err = F.col(r.source_name), F.col(_ws_name(i)), F.col(_val_name(i)), F.col(_err_name(i))
         changed = before != ws
-        corrections.append(_event(changed, CORRECTION_TYPE, column=F.lit(r.source_name), before=before, after=ws, rule=F.lit("whitespace")))
+        corrections.append(event(changed, r.source_name, F.lit("whitespace"), before=before, after=ws))
         if r.role != "whitespace":
             role_changed = err.isNull() & (val != ws)
-            corrections.append(_event(role_changed, CORRECTION_TYPE, column=F.lit(r.source_name), before=ws, after=val, rule=F.lit(r.role)))
-            violations.append(_event(err.isNotNull(), VIOLATION_TYPE, column=F.lit(r.source_name), value=ws, rule=err))
+            corrections.append(event(role_changed, r.source_name, F.lit(r.role), before=ws, after=val))
+            violations.append(event(err.isNotNull(), r.source_name, err, value=ws))
         finals.append(F.when(err.isNull(), val).otherwise(ws).alias(r.source_name))
 
     stage3 = stage2.select(
         *keep,
         *finals,
-        F.concat(*corrections, F.array().cast(CORRECTION_TYPE)).alias(CORRECTIONS),
-        F.concat(*violations, F.array().cast(VIOLATION_TYPE)).alias(VIOLATIONS),
+        F.concat(*corrections, _no_events(["column", *(["before", "after"] if with_values else []), "rule"])).alias(CORRECTIONS),
+        F.concat(*violations, _no_events(["column", *(["value"] if with_values else []), "rule"])).alias(VIOLATIONS),
     )
     # The counts are columns of their own, so the run report never has to read the arrays.
     return stage3.withColumns({N_CORRECTIONS: F.size(CORRECTIONS), N_VIOLATIONS: F.size(VIOLATIONS), FILL: fill_count(contract.source_names)})

@@ -41,12 +41,13 @@ def cleaned_run(records: DataFrame, contract: TableContract, columns: list[str]
 
     Read it once: each further result that is read off it cleans all cells again. ``columns`` names
     the cleaned and audit columns that are needed besides the keys, by default all. Rows are then
-    cleaned before they are keyed, so only these columns are shuffled.
+    cleaned before they are keyed, so only these columns are shuffled, and audit events come
+    without values.
     """
     contract.check_columns(records.columns, allowed_extra=RECORD_META)
     if columns is None:
         return cleaning.annotate(keyed(records), contract, keep=META)
-    rows = cleaning.annotate(records, contract, keep=["run_id", "record_pos"])
+    rows = cleaning.annotate(records, contract, keep=["run_id", "record_pos"], with_values=False)
     wanted = [c for c in rows.columns if c in columns and c not in META]
     return keyed(rows.select("run_id", "record_pos", *wanted)).select(*META, *wanted)
 

@@ -89,6 +89,15 @@ def test_only_needed_cells_are_shuffled(spark):
     assert few.count() == 3 and few.exceptAll(every).count() == 0
 
 
+def test_events_are_counted_without_their_values(spark):
+    rows = frame(spark, [("Acme", "12", " true "), ("Acme", "TX1", "x"), ("Other", "TX1", "")])
+    audit = [cleaning.CORRECTIONS, cleaning.VIOLATIONS]
+    few = cleaning_runs.cleaned_run(rows, SMALL, audit)
+    assert [set(few.schema[c].dataType.elementType.names) for c in audit] == [{"column", "rule"}] * 2
+    counts = [sorted(cleaning_runs.count_rules(cleaned).collect()) for cleaned in (few, cleaning_runs.cleaned_run(rows, SMALL))]
+    assert counts[0] == counts[1] and len(counts[0]) == 4
+
+
 def test_missing_column_fails(spark):
     df = frame(spark, [("Acme", "1", "")]).drop("Flag")
     try:
