@@ -48,3 +48,18 @@ def test_a_name_looks_up_few_keys_however_many_names_are_like_it(spark):
     keys = {side: named.select("name", F.explode(names.part_keys(F.col("core"), F.col("squash"), 0.6, side)).alias("key")) for side in ("left", "right")}
     assert max(k.groupBy("name").count().agg(F.max("count")).first()[0] for k in keys.values()) < 10
     assert keys["left"].filter("name = 'Oak Paving'").join(keys["right"].select("key", F.col("name").alias("other")), "key").select("other").distinct().count() == 301
+
+
+def test_a_vendor_listed_in_many_runs_is_looked_up_once(spark, monkeypatch):
+    rows = [(f"v{run}", str(pos), name, number, "r") for run in range(5) for pos, (name, number) in enumerate([("Red Oak Paving", "11"), ("Red Oak Paving", "12"), ("Elm", ""), ("", "")])]
+    rows.append(("v9", "0", "Red Oak Paving", "11", None))
+    vendors = spark.createDataFrame(rows, "run_id string, row_key string, name string, license_number string, registry_run string")
+    registry = spark.createDataFrame([("r", 3, "11", "Red Oak Paving LLC"), ("r", 4, "12", "Site Works")], "registry_run string, record_pos long, number string, company string")
+    asked = []
+    hits = resolve.number_hits
+    monkeypatch.setattr(resolve, "number_hits", lambda v, *args, **options: asked.append(v.count()) or hits(v, *args, **options))
+    found = {(r.run_id, r.row_key): (r.status, r.confirmed_license, r.number_conflict, r.registry_pos) for r in resolve.confirmed(vendors, registry).collect()}
+    nothing = ("unresolved", "", False, None)
+    answers = [("confirmed-by-license", "11", False, 3), ("matched-by-name", "11", True, 3), nothing, nothing]
+    assert found == {(f"v{run}", str(pos)): answer for run in range(5) for pos, answer in enumerate(answers)} | {("v9", "0"): nothing}
+    assert asked == [4]
