@@ -15,10 +15,13 @@ SCHEMA = "ordinal long, record map<string,string>, run_id string"
 
 
 def write_json_records(records: DataFrame, path: str) -> None:
-    """Write each record as its place in the run and its cells as text; runs are replaced whole."""
+    """Write each record as its place in the run and its cells as text; runs are replaced whole.
+
+    Every line repeats all column names, so the files are compressed with gzip.
+    """
     cells = F.create_map(*[part for c in data_columns(records) for part in (F.lit(c), text(c))])
     rows = keyed(records).select("ordinal", cells.alias("record"), "run_id")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").json(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").json(path, compression="gzip")
 
 
 def read_json_records(spark: SparkSession, path: str) -> DataFrame:

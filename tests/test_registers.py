@@ -105,6 +105,13 @@ def test_json_exchange_keeps_every_cell(spark, base):
     assert sorted(r.ordinal for r in rows if r.run_id == FIRST) == [0, 1, 2, 3]
 
 
+def test_json_files_are_smaller_than_their_text(spark, tmp_path):
+    rows = spark.range(500).selectExpr("'r' AS run_id", "id AS record_pos", "current_timestamp() AS landed_at", "cast(id AS string) AS Name", "'' AS URL")
+    json_records.write_json_records(rows, str(tmp_path / "json"))
+    assert sum(f.stat().st_size for f in (tmp_path / "json").rglob("part-*")) < 500 * len('{"Name":"","URL":""}')
+    assert {(r.ordinal, r.record["Name"], r.record["URL"]) for r in json_records.read_json_records(spark, str(tmp_path / "json")).collect()} == {(i, str(i), "") for i in range(500)}
+
+
 def test_vendor_changes_and_first_records(spark, base):
     changes = rows_of(history.snapshot_diff(spark, base), "name", "change")
     assert ("Northgate Paving", "added") in changes and ("Northgate Paving LLC", "removed") in changes and ("Zebulon Glassworks", "removed") in changes
