@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlint.operators import profile
+from ledgerlint.operators import cleaning, profile
 from ledgerlint.plans import cleaning_runs, history, license_watch, linking, profiling
 from ledgerlint.sources import json_records
 
@@ -112,6 +112,15 @@ def test_json_files_are_smaller_than_their_text(spark, tmp_path):
     assert {(r.ordinal, r.record["Name"], r.record["URL"]) for r in json_records.read_json_records(spark, str(tmp_path / "json")).collect()} == {(i, str(i), "") for i in range(500)}
 
 
+def test_limits_are_counted_without_shuffling_cells(spark, base, monkeypatch):
+    monkeypatch.setattr(linking, "_baselines", lambda *args: [])
+    counted = []
+    count = cleaning_runs.count_rules
+    monkeypatch.setattr(cleaning_runs, "count_rules", lambda cleaned: counted.extend(cleaned.columns) or count(cleaned))
+    assert linking.violation_limits(spark, base).filter("rule = '*'").count() == 2
+    assert cleaning.CORRECTIONS in counted and "URL" not in counted
+
+
 def test_vendor_changes_and_first_records(spark, base):
     changes = rows_of(history.snapshot_diff(spark, base), "name", "change")
     assert ("Northgate Paving", "added") in changes and ("Northgate Paving LLC", "removed") in changes and ("Zebulon Glassworks", "removed") in changes
