@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from ledgerlint.contract import ColumnRule, ContractError, TableContract
 from ledgerlint.operators import cleaning, dedup
 from ledgerlint.operators.keys import keyed
-from ledgerlint.plans import cleaning_runs
+from ledgerlint.plans import cleaning_runs, linking
 from ledgerlint.plans.sampling import acceptance_size, proportion_size
 from ledgerlint.sources.csv_text import read_csv_text, write_csv_text
 
@@ -141,6 +141,14 @@ def test_correction_log_replays_to_cleaned_cells(spark, small_base):
     assert replayed.exceptAll(cleaned).count() == 0
 
 
+def test_promoted_rows_are_cleaned_survivors_with_their_new_license(spark):
+    columns = ["Name", "GeneralContractorLicenseNumber"]
+    contract = TableContract("small", tuple(ColumnRule(c, c.lower(), "whitespace") for c in columns))
+    rows = spark.createDataFrame([("r", 0, " Elm", "1"), ("r", 0, " Elm", "1"), ("r", 1, "Oak ", "2"), ("r", 2, "Ash", "3")], f"run_id string, record_pos long, {columns[0]} string, {columns[1]} string")
+    retro = spark.createDataFrame([("r", 0, "0", "9"), ("r", 1, "1", None)], "run_id string, record_pos long, row_key string, after string")
+    assert sorted(map(tuple, linking.promoted_rows(rows, retro, contract).collect())) == [("r", "0", "Elm", "9"), ("r", "1", "Oak", "2")]
+
+
 def test_split_rejoins_losslessly(spark, small_base):
     annotated, contract = cleaning_runs.annotated_vendors(spark, small_base)
     surv = dedup.survivors(annotated)
