@@ -117,7 +117,8 @@ def test_limits_are_counted_without_shuffling_cells(spark, base, monkeypatch):
     counted = []
     count = cleaning_runs.count_rules
     monkeypatch.setattr(cleaning_runs, "count_rules", lambda cleaned: counted.extend(cleaned.columns) or count(cleaned))
-    assert linking.violation_limits(spark, base).filter("rule = '*'").count() == 2
+    # Without baselines, a run in which no rule fired has no rows.
+    assert [r.run_id for r in linking.violation_limits(spark, base).filter("rule = '*'").collect()] == [SECOND]
     assert cleaning.CORRECTIONS in counted and "URL" not in counted
 
 
